@@ -87,7 +87,7 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus(spark, data_dir).select(
-        "review_id", tx.tokenize(F.coalesce("text", F.lit(""))).alias("tokens")
+        "review_id", tx.tokenize("text").alias("tokens")
     )
 
 
@@ -109,8 +109,8 @@ def words_of(text: str) -> F.Column:
 
 
 def raw_tokens(text: str, stop: list[str] | None) -> F.Column:
-    """Tokenizer tokens of a raw review (null as empty), stop words removed."""
-    tokens = tx.tokenize(F.coalesce(F.col(text), F.lit("")))
+    """Tokenizer tokens of a raw review ([] for null), stop words removed."""
+    tokens = tx.tokenize(text)
     return tx.remove_words(tokens, stop) if stop else tokens
 
 
