@@ -26,6 +26,7 @@ from reviewlens.operators.corpus import (
     REVIEW_COLUMNS, latest_versions, quarantine, valid_label,
 )
 from reviewlens.sources.tables import REVIEWS
+from reviewlens.storage import child_names
 
 COMMITTED = "_committed"
 
@@ -37,13 +38,7 @@ def _new_version_name() -> str:
 
 def committed_versions(spark: SparkSession, store: str) -> list[str]:
     """Committed version names of a store, oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{store}/{COMMITTED}")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(path))
+    return child_names(spark, f"{store}/{COMMITTED}")
 
 
 def latest_committed(spark: SparkSession, store: str) -> str | None:

@@ -65,7 +65,10 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_TSV,
     inner quotes, embedded tabs and newlines); ``quoted=False`` turns quoting
     off so quote marks stay as data.  Empty fields read as null.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if quoted:
         reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
     else:
@@ -83,6 +86,8 @@ def write_tsv(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("errorifexists")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", "\t")
         .option("header", True)
         .option("quote", '"')
@@ -96,6 +101,8 @@ def write_tsv_unquoted(df: DataFrame, path: str) -> None:
     """Write tab-separated text verbatim, with quoting off."""
     (
         df.write.mode("errorifexists")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", "\t")
         .option("header", True)
         .option("quote", "")
