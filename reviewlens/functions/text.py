@@ -42,7 +42,10 @@ HTML5_ONLY_ENTITIES = {
 # Java's \s class, the separator set of Spark ML's Tokenizer.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -83,7 +86,7 @@ def letters_only(c: Column | str) -> Column:
 def split_words(c: Column | str) -> Column:
     """Maximal runs of ASCII letters, lower-cased, in order; [] for null."""
     words = F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-z]+"), F.lit(0))
-    return F.coalesce(words, _EMPTY_STRINGS)
+    return F.coalesce(words, _empty_strings())
 
 
 def tokenize(c: Column | str) -> Column:
@@ -98,9 +101,9 @@ def tokenize(c: Column | str) -> Column:
     lowered = F.lower(c)
     trimmed = F.regexp_replace(lowered, F.lit(WHITESPACE_CLASS + r"+\z"), F.lit(""))
     return (
-        F.when(c.isNull(), _EMPTY_STRINGS)
+        F.when(c.isNull(), _empty_strings())
         .when(lowered == "", F.array(F.lit("")))
-        .when(trimmed == "", _EMPTY_STRINGS)
+        .when(trimmed == "", _empty_strings())
         .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1))
     )
 
@@ -135,7 +138,7 @@ def bigrams(tokens: Column | str) -> Column:
     pairs = F.zip_with(
         F.slice(t, 1, n - 1), F.slice(t, 2, n - 1), lambda a, b: F.concat_ws(" ", a, b)
     )
-    return F.when(n >= 2, pairs).otherwise(_EMPTY_STRINGS)
+    return F.when(n >= 2, pairs).otherwise(_empty_strings())
 
 
 def count_in(tokens: Column | str, words: Iterable[str]) -> Column:
