@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 # Markup removed before entity decoding: comments, script and style
 # elements with their content, then any other tag ('<' followed by a letter,
 # '/' or '!', up to the next '>').  Case-insensitive, '.' spans newlines;
-# alternatives are tried leftmost first.
+# alternatives are tried leftmost first.  The shared '<' is factored out so
+# that every other character fails the pattern with a single comparison.
 HTML_MARKUP = (
-    r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!][^>]*>"
+    r"(?is)<(?:!--.*?-->|script\b.*?</script\s*>|style\b.*?</style\s*>|[a-z/!][^>]*>)"
 )
 
 # Named references that HTML5 defines but the HTML 4 table of
@@ -43,7 +44,6 @@ HTML5_ONLY_ENTITIES = {
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
 
-
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
@@ -89,6 +89,16 @@ def split_words(c: Column | str) -> Column:
     return F.coalesce(words, _empty_strings())
 
 
+def ascii_words(c: Column | str) -> Column:
+    """Runs of ASCII letters, lower-cased; [] for null.
+
+    Equal to ``split_words(letters_only(c))`` in one regular-expression pass:
+    only ASCII letters are matched, and only they are lower-cased.
+    """
+    words = F.regexp_extract_all(_col(c), F.lit("[A-Za-z]+"), F.lit(0))
+    return F.coalesce(F.transform(words, F.lower), _empty_strings())
+
+
 def tokenize(c: Column | str) -> Column:
     """Lower-case, then split at every single whitespace character.
 
@@ -123,7 +133,7 @@ def remove_words(tokens: Column | str, words: Iterable[str], ignore_case: bool =
 
 def clean_tokens(c: Column | str, stop_words: Iterable[str]) -> Column:
     """Markup-free, letters-only, lower-case words without stop words."""
-    return remove_words(split_words(letters_only(strip_html(c))), stop_words, ignore_case=False)
+    return remove_words(ascii_words(strip_html(c)), stop_words, ignore_case=False)
 
 
 def clean_text(c: Column | str, stop_words: Iterable[str]) -> Column:

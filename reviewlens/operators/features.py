@@ -56,7 +56,7 @@ class ReviewTokens(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         text = F.col(self.getInputCol())
         stop = self.getOrDefault(self.stopWords)
         if self.getOrDefault(self.mode) == "clean":
-            tokens = tx.split_words(tx.letters_only(tx.strip_html(text)))
+            tokens = tx.ascii_words(tx.strip_html(text))
         else:
             tokens = tx.tokenize(text)
         if stop:
@@ -95,9 +95,11 @@ def word2vec_pipeline(width: int, stop_words: list[str] | None = None, seed: int
 
 
 # Word2Vec trains each partition on its shard and averages the shards' word
-# vectors after every iteration; small shards learn little.  One training
-# partition is used per this many tokens, up to the cluster's parallelism.
-WORD2VEC_TOKENS_PER_PARTITION = 5_000_000
+# vectors after every iteration; small shards learn little, one huge shard is
+# slow.  One training partition per this many tokens, up to the parallelism
+# (measured: 1M tokens at width 700 train in 27 s on 4 partitions, 62 s on 1,
+# with equal downstream AUC).
+WORD2VEC_TOKENS_PER_PARTITION = 250_000
 
 
 def word2vec_plan(docs: DataFrame, width: int, tokens_col: str = "tokens",

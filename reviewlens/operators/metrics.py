@@ -11,6 +11,7 @@ down-samples the curve to about that many points.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,17 +86,22 @@ def roc_auc_value(scored: DataFrame, label: str = "label", score: str = "score",
                   num_bins: int = 0) -> float | None:
     """Area under the ROC curve; None when either class is absent.
 
-    ``num_bins=0`` is exact, with ties counted one half.
+    ``num_bins=0`` is exact, with ties counted one half.  The two input
+    columns are cached for the class count and the evaluator's passes, and
+    released afterwards.
     """
     data = scored.select(F.col(label).cast("double").alias("label"),
-                         F.col(score).cast("double").alias("score"))
-    pos, neg = class_counts(data)
-    if pos == 0 or neg == 0:
-        return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=num_bins
-    )
-    return float(evaluator.evaluate(data))
+                         F.col(score).cast("double").alias("score")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pos, neg = class_counts(data)
+        if pos == 0 or neg == 0:
+            return None
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=num_bins
+        )
+        return float(evaluator.evaluate(data))
+    finally:
+        data.unpersist()
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
-from reviewlens.plans.reports import bag_of_words_counts, load_corpus
+from reviewlens.operators import vocabulary as voc
+from reviewlens.plans.reports import EXTENDED, clean_corpus, load_corpus
 from reviewlens.session import run_folder
 from reviewlens.sources.delimited import write_feature_csv, write_tsv
 
@@ -42,14 +43,17 @@ def count_matrix(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def bag_of_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the count matrix (CSV, header 0..k-1 then sentiment) and vocabulary.
 
-    Returns the long form: one row per review and vocabulary term it holds.
+    The clean tokens are written once to the run folder and read back, so the
+    vocabulary, the matrix and the long form do not each redo the cleaning,
+    and later stages do not depend on recomputing it.  Returns the long form:
+    one row per review and vocabulary term it holds.
     """
-    docs, vocab, counts = bag_of_words_counts(spark, data_dir)
     folder = run_folder(spark, "bag_of_words_export")
+    clean_corpus(spark, data_dir, EXTENDED).write.mode("errorifexists").parquet(f"{folder}/clean_tokens")
+    docs = spark.read.parquet(f"{folder}/clean_tokens")
+    vocab = voc.bounded_vocabulary(voc.top_vocabulary(docs, k=1000))
     width = vocab.count()
     matrix = count_matrix(docs, vocab).select("counts", F.col("label").alias("sentiment"))
     write_feature_csv(matrix, "counts", width, "sentiment", f"{folder}/matrix.csv")
     vocab.write.mode("errorifexists").option("header", True).csv(f"{folder}/vocabulary.csv")
-    return counts.select("review_id", "term_index", "term", "count")
-
-
+    return voc.bag_of_words(docs, vocab).select("review_id", "term_index", "term", "count")

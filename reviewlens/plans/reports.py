@@ -105,7 +105,7 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_of(text: str) -> F.Column:
     """Letter words of a raw review (markup removed, entities decoded)."""
-    return tx.split_words(tx.letters_only(tx.strip_html(text)))
+    return tx.ascii_words(tx.strip_html(text))
 
 
 def raw_tokens(text: str, stop: list[str] | None) -> F.Column:
@@ -200,14 +200,17 @@ def review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- rule-based scores and metrics ----------------------------------------------
 
 def lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in scores from a fixed word list, so metrics need no trained model."""
-    docs = load_corpus(spark, data_dir)
-    score = lexicon_score(words_of("text"))
-    return docs.select(
-        "review_id",
-        F.col("label").cast("double").alias("label"),
-        score.alias("score"),
-        F.when(score > 0.5, 1.0).otherwise(0.0).alias("prediction"),
+    """Stand-in scores from a fixed word list, so metrics need no trained model.
+
+    Words are computed in one projection and scored in the next, so the
+    cleaning expressions run once per review however often the score is used.
+    """
+    docs = load_corpus(spark, data_dir).select(
+        "review_id", F.col("label").cast("double").alias("label"), words_of("text").alias("words")
+    )
+    scored = docs.select("review_id", "label", lexicon_score(F.col("words")).alias("score"))
+    return scored.select(
+        "review_id", "label", "score", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
 
 

@@ -108,3 +108,11 @@ def test_clean_path_has_no_python_evaluation(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list("aZ <>&;!-/éİK\n\tsS")), max_size=30))
+def test_ascii_words_equals_split_of_letters_only(spark, raw):
+    df = spark.createDataFrame([(raw,)], "t string")
+    row = df.select(tx.ascii_words("t").alias("a"), tx.split_words(tx.letters_only("t")).alias("b")).first()
+    assert row.a == row.b
