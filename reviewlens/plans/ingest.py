@@ -112,10 +112,16 @@ def read_quarantine(spark: SparkSession, version_folder: str) -> DataFrame:
     return spark.read.parquet(f"{version_folder}/quarantine")
 
 
-def write_merged(spark: SparkSession, merged: DataFrame, store: str) -> str:
-    """Write the result of applying a change feed as a new committed version."""
+def write_merged(spark: SparkSession, merged: DataFrame, store: str,
+                 rejected: DataFrame | None = None) -> str:
+    """Write the result of applying a change feed as a new committed version.
+
+    ``rejected`` (changes set aside as invalid) is written beside it.
+    """
     name = _new_version_name()
     folder = f"{store}/{name}"
     merged.write.mode("errorifexists").parquet(f"{folder}/current")
+    if rejected is not None:
+        rejected.write.mode("errorifexists").parquet(f"{folder}/rejected_changes")
     commit(spark, store, name, {"version": name})
     return folder

@@ -54,10 +54,9 @@ def merge_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated reviews with the change feed applied, stored as a new version."""
     store = run_folder(spark, "curated_reviews")
     version = ing.ingest(spark, read_table(spark, data_dir, "reviews"), store)
-    merged = cp.apply_changes(
-        ing.read_curated(spark, version), read_table(spark, data_dir, "review_updates")
-    )
-    folder = ing.write_merged(spark, merged, f"{store}/merged")
+    updates = read_table(spark, data_dir, "review_updates")
+    merged = cp.apply_changes(ing.read_curated(spark, version), updates)
+    folder = ing.write_merged(spark, merged, f"{store}/merged", cp.rejected_changes(updates))
     return spark.read.parquet(f"{folder}/current")
 
 
