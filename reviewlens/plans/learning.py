@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -515,18 +515,19 @@ def distinct_unlabeled(unlabeled: DataFrame) -> DataFrame:
     return unlabeled.withColumn("_arrival", F.row_number().over(w)).where("_arrival = 1").drop("_arrival")
 
 
-def sentiment_pipeline(width: int, stop_words: list[str]) -> Pipeline:
-    """Word2Vec features + unregularised logistic regression, as one pipeline."""
-    w2v = ft.word2vec_pipeline(width, stop_words, seed=SEED)
-    return Pipeline(stages=[*w2v.getStages(), md.logistic()])
-
-
 def fit_sentiment_model(docs: DataFrame, stop_words: list[str], width: int = 700) -> PipelineModel:
-    tokens = ft.ReviewTokens(inputCol="text", outputCol="tokens", stopWords=stop_words)
-    _, parts = ft.word2vec_plan(tokens.transform(docs), width)
-    pipe = sentiment_pipeline(width, stop_words)
-    pipe.getStages()[1].setNumPartitions(parts)
-    return pipe.fit(docs)
+    """Word2Vec features + unregularised logistic regression, as one pipeline model.
+
+    Word vectors are fitted first; the logistic regression then trains on
+    featurised rows cached and partitioned by volume (see ``featurise``).
+    """
+    w2v = ft.fit_word2vec(docs, width, stop_words, seed=SEED)
+    rows = featurise(w2v, docs)
+    try:
+        classifier = md.logistic().fit(rows)
+    finally:
+        rows.unpersist()
+    return PipelineModel(stages=[*w2v.stages, classifier])
 
 
 def apply_sentiment_model(model: PipelineModel, reviews: DataFrame) -> DataFrame:
