@@ -22,11 +22,17 @@ def tag_free_reviews(docs: DataFrame) -> DataFrame:
     return docs.select("review_id", F.col("label").alias("sentiment"), text.alias("review"))
 
 
+def export_tag_free(docs: DataFrame, path: str) -> DataFrame:
+    """Write the tag-free reviews of ``docs`` as TSV at ``path`` (a new folder); return them."""
+    out = tag_free_reviews(docs)
+    write_tsv(out, path)
+    return out
+
+
 def tag_free_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tag-free corpus as TSV (new folder, never the input); return it."""
-    out = tag_free_reviews(load_corpus(spark, data_dir))
-    write_tsv(out, f"{run_folder(spark, 'tag_free_export')}/reviews.tsv")
-    return out
+    path = f"{run_folder(spark, 'tag_free_export')}/reviews.tsv"
+    return export_tag_free(load_corpus(spark, data_dir), path)
 
 
 def count_matrix(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -40,20 +46,27 @@ def count_matrix(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return model.transform(docs)
 
 
-def bag_of_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the count matrix (CSV, header 0..k-1 then sentiment) and vocabulary.
+def export_bag_of_words(docs: DataFrame, folder: str, k: int = 1000) -> DataFrame:
+    """Write the count matrix and vocabulary of ``docs`` (clean ``tokens``) below ``folder``.
 
-    The clean tokens are written once to the run folder and read back, so the
-    vocabulary, the matrix and the long form do not each redo the cleaning,
-    and later stages do not depend on recomputing it.  Returns the long form:
-    one row per review and vocabulary term it holds.
+    ``matrix.csv``: header ``0..k-1`` then ``sentiment``, one line per review,
+    zeros included.  ``vocabulary.csv``: term, term_index.  The clean tokens
+    are first written to ``folder/clean_tokens`` and read back, so the
+    vocabulary, the matrix and the long form do not each redo the cleaning.
+    Returns the long form: one row per review and vocabulary term it holds.
     """
-    folder = run_folder(spark, "bag_of_words_export")
-    clean_corpus(spark, data_dir, EXTENDED).write.mode("errorifexists").parquet(f"{folder}/clean_tokens")
+    spark = docs.sparkSession
+    docs.write.mode("errorifexists").parquet(f"{folder}/clean_tokens")
     docs = spark.read.parquet(f"{folder}/clean_tokens")
-    vocab = voc.bounded_vocabulary(voc.top_vocabulary(docs, k=1000))
+    vocab = voc.bounded_vocabulary(voc.top_vocabulary(docs, k=k))
     width = vocab.count()
     matrix = count_matrix(docs, vocab).select("counts", F.col("label").alias("sentiment"))
     write_feature_csv(matrix, "counts", width, "sentiment", f"{folder}/matrix.csv")
     vocab.write.mode("errorifexists").option("header", True).csv(f"{folder}/vocabulary.csv")
     return voc.bag_of_words(docs, vocab).select("review_id", "term_index", "term", "count")
+
+
+def bag_of_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count matrix of the 1,000 most frequent clean words, written as CSV; long form returned."""
+    folder = run_folder(spark, "bag_of_words_export")
+    return export_bag_of_words(clean_corpus(spark, data_dir, EXTENDED), folder)
