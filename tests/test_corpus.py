@@ -93,3 +93,16 @@ def test_ingest_is_incremental_and_idempotent(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert ing.read_quarantine(spark, v).count() == 2
     assert F is not None
+
+
+def test_index_labels_matches_string_indexer(spark, sf001):
+    from pyspark.ml.feature import StringIndexer
+
+    from reviewlens.plans import reports
+
+    ours = reports.index_labels(spark, sf001)
+    docs = ours.select("review_id", "sentiment")
+    theirs = StringIndexer(inputCol="sentiment", outputCol="idx").fit(docs).transform(docs)
+    joined = ours.join(theirs, ["review_id", "sentiment"])
+    assert joined.count() == ours.count()
+    assert joined.where(F.col("label_index") != F.col("idx")).count() == 0
