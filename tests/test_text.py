@@ -97,7 +97,7 @@ def test_bigrams(spark):
     assert one(spark, tx.bigrams("t"), [], "t array<string>") == []
 
 
-def test_hashing_buckets_match_murmur3_reference_values():
+def test_hashing_buckets_of_known_words():
     h = HashingTF(numFeatures=1000)
     got = {w: h.indexOf(w) for w in ["best", "waste", "good", "bad", "movie", "terrible"]}
     assert got == {"best": 763, "waste": 12, "good": 168, "bad": 956, "movie": 439, "terrible": 932}
