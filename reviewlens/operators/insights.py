@@ -79,3 +79,27 @@ def review_length_quantiles(docs: DataFrame, words_col: str = "words",
         F.col("_q")[1].cast("int").alias("q90"),
         F.col("_q")[2].cast("int").alias("q99"),
     )
+
+
+def duplicate_texts(docs: DataFrame, text_col: str = "clean_text") -> DataFrame:
+    """Clean texts shared by two or more reviews, and whether their labels disagree.
+
+    Keyed by the SHA-256 of the non-empty clean text; per text only counts
+    are kept (never the list of reviews), and the counts combine map-side, so
+    a text repeated across a large share of the corpus costs one partial row
+    per task.  Output ``text_sha256, words, reviews, positive, label_conflict``.
+    """
+    keyed = docs.where(F.col(text_col) != "").select(
+        F.sha2(F.col(text_col), 256).alias("text_sha256"),
+        (F.size(F.split(F.col(text_col), " "))).alias("_words"),
+        (F.col("label") == 1).cast("long").alias("_pos"),
+    )
+    per_text = keyed.groupBy("text_sha256").agg(
+        F.max("_words").cast("int").alias("words"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("_pos").alias("positive"),
+    )
+    return per_text.where(F.col("reviews") >= 2).select(
+        "text_sha256", "words", "reviews", "positive",
+        ((F.col("positive") > 0) & (F.col("positive") < F.col("reviews"))).alias("label_conflict"),
+    )

@@ -310,6 +310,18 @@ pairs AS (
 )
 SELECT CASE WHEN total = 0 THEN NULL ELSE wins / total END AS auc FROM pairs"""
 
+DUPLICATE_TEXTS = f"""WITH {_CORPUS}, {_stop('extended')},
+cleaned AS (
+    SELECT label, array_to_string({_clean_words('text')}, ' ') AS t FROM corpus, stop
+),
+per_text AS (
+    SELECT sha256(t) AS text_sha256, max(len(string_split(t, ' ')))::INTEGER AS words,
+           count(*) AS reviews, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END)::BIGINT AS positive
+    FROM cleaned WHERE t IS NOT NULL AND t <> '' GROUP BY sha256(t)
+)
+SELECT text_sha256, words, reviews, positive, positive > 0 AND positive < reviews AS label_conflict
+FROM per_text WHERE reviews >= 2"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "corpus_view": CORPUS_VIEW,
@@ -335,6 +347,7 @@ BY_JOB = {
     "label_balance": LABEL_BALANCE,
     "movie_sentiment_summary": MOVIE_SENTIMENT_SUMMARY,
     "review_length_profile": REVIEW_LENGTH_PROFILE,
+    "duplicate_texts": DUPLICATE_TEXTS,
     "lexicon_predictions": LEXICON_PREDICTIONS,
     "misclassified_reviews": MISCLASSIFIED_REVIEWS,
     "accuracy": ACCURACY,

@@ -186,6 +186,13 @@ def movie_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean texts (extended stop list) shared by several labelled reviews, with label conflicts."""
+    stop = read_stop_words(spark, data_dir, EXTENDED)
+    docs = load_corpus(spark, data_dir).select("label", tx.clean_text("text", stop).alias("clean_text"))
+    return ins.duplicate_texts(docs)
+
+
 def review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_corpus(spark, data_dir).withColumn("words", words_of("text"))
     return ins.review_length_profile(docs)

@@ -106,3 +106,15 @@ def test_index_labels_matches_string_indexer(spark, sf001):
     joined = ours.join(theirs, ["review_id", "sentiment"])
     assert joined.count() == ours.count()
     assert joined.where(F.col("label_index") != F.col("idx")).count() == 0
+
+
+def test_duplicate_texts(spark):
+    from reviewlens.operators.insights import duplicate_texts
+
+    # Made-up cleaned reviews: one text repeated with both labels, one twice with one label.
+    docs = spark.createDataFrame(
+        [(1, "great film"), (0, "great film"), (1, "fine cast"), (1, "fine cast"), (0, "solo"), (1, "")],
+        "label int, clean_text string",
+    )
+    rows = sorted((r.words, r.reviews, r.positive, r.label_conflict) for r in duplicate_texts(docs).collect())
+    assert rows == [(2, 2, 1, True), (2, 2, 2, False)]
