@@ -27,9 +27,14 @@ def store_root(spark: SparkSession) -> str:
     return job_folder(spark, "models")
 
 
+# Part of every key: raise it when the layout of stored pipelines changes, so
+# that models saved in the old layout are not picked up.
+MODEL_FORMAT = 1
+
+
 def model_key(name: str, data_dir: str, **params) -> str:
     """A store entry name for a model trained on ``data_dir`` with ``params``."""
-    text = repr((data_dir.rstrip("/"), sorted(params.items())))
+    text = repr((MODEL_FORMAT, data_dir.rstrip("/"), sorted(params.items())))
     return f"{name}-{hashlib.sha1(text.encode()).hexdigest()[:12]}"
 
 

@@ -92,7 +92,6 @@ def test_ingest_is_incremental_and_idempotent(spark):
     a, b = ing.read_curated(spark, v), ing.read_curated(spark, w)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert ing.read_quarantine(spark, v).count() == 2
-    assert F is not None
 
 
 def test_index_labels_matches_string_indexer(spark, sf001):

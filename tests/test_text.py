@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 
@@ -107,7 +106,6 @@ def test_clean_path_has_no_python_evaluation(spark):
     df = spark.createDataFrame([("x<br>y",)], "t string").select(tx.clean_text("t", STOP).alias("o"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 @settings(max_examples=40, deadline=None)
