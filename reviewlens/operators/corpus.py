@@ -110,10 +110,10 @@ def conflicting_review_ids(reviews: DataFrame) -> DataFrame:
 def load_quality_report(reviews: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Per landing file: rows, distinct ids, repeats and data-quality counts.
 
-    Two shuffles: per (file, review id) the rows and their distinct load
-    times (a review's versions in one file, a tiny set), then per file.  Both
-    steps combine map-side, so a file that holds a large share of all rows
-    does not load one task with its rows.
+    Three aggregation steps: per distinct row (file, review id, load time),
+    per (file, review id), then per file.  Every step holds only counts and
+    combines map-side, so neither a file nor a review that holds a large
+    share of all rows loads one task with its rows.
     """
     s = F.col("sentiment")
     text = F.col("review")
@@ -132,9 +132,12 @@ def load_quality_report(reviews: DataFrame, late_after_hours: int = 48) -> DataF
         F.col("movie_id").isNull().cast("long").alias("null_movie"),
     )
     flag_cols = ["missing", "invalid", "null_text", "blank", "late", "null_movie"]
-    per_id = flags.groupBy("source_file", "review_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.size(F.collect_set("loaded_at")).alias("versions"),
+    per_row = flags.groupBy("source_file", "review_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.sum(c).alias(c) for c in flag_cols]
+    )
+    per_id = per_row.groupBy("source_file", "review_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
         *[F.sum(c).alias(c) for c in flag_cols],
     )
     per_file = per_id.groupBy("source_file").agg(
