@@ -30,3 +30,15 @@ def test_tag_free_tsv_round_trip(spark, odd):
     expected = written.select("review_id", "sentiment",
                               F.when(F.col("review") == "", None).otherwise(F.col("review")).alias("review"))
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_tsv_reader_sends_misfit_rows_to_bad_records(spark):
+    folder = f"{run_folder(spark, 'test_bad_records')}/in.tsv"
+    # Made-up file: one row whose label is not an integer, one with quoted tab and newline.
+    lines = ["review_id\tsentiment\treview", "a\t1\tfine", "b\tabc\tbad label",
+             'c\t0\t"tab\there\nand ""quotes"""']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    good, bad = read_tsv(spark, folder, quoted=True)
+    assert sorted((r.review_id, r.sentiment, r.review) for r in good.collect()) == [
+        ("a", 1, "fine"), ("c", 0, 'tab\there\nand "quotes"')]
+    assert [(r.review_id, r.sentiment, r.reason) for r in bad.collect()] == [("b", "abc", "schema_mismatch")]
