@@ -100,6 +100,7 @@ def estimator(name: str, width: int, **params):
 
 
 def kind_of(name: str) -> str:
+    """How a model ranks rows: by margin (svm) or by probability."""
     return "svm" if name == "svm" else "probabilistic"
 
 
@@ -128,6 +129,7 @@ def summary(pred: DataFrame) -> dict:
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small result table built from rows computed on the driver."""
     return spark.createDataFrame(rows, schema)
 
 
@@ -161,6 +163,7 @@ def holdout_run(spark: SparkSession, data_dir: str, feats: Features, name: str,
 
 
 def _auc_report(spark: SparkSession, data_dir: str, feats: Features, name: str, **params) -> DataFrame:
+    """One row: training and test counts and the test ROC area of one model."""
     res, n_train, n_test = holdout_run(spark, data_dir, feats, name, **params)
     return _rows(spark, [(n_train, n_test, res["auc"])], "n_train bigint, n_test bigint, auc double")
 
@@ -212,6 +215,7 @@ def mlp_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- fitted-model outputs ------------------------------------------------------------
 
 def _word2vec_train(spark: SparkSession, data_dir: str, width: int = 700):
+    """The labelled corpus and a Word2Vec model fitted on its training rows."""
     data = labelled_corpus(spark, data_dir)
     feats = Features("word2vec", width)
     stop = feats.stop_words(spark, data_dir)
@@ -222,6 +226,7 @@ def _word2vec_train(spark: SparkSession, data_dir: str, width: int = 700):
 
 def _linear_weights(spark: SparkSession, data_dir: str, name: str, with_intercept: bool,
                     **params) -> tuple[PipelineModel, DataFrame]:
+    """A linear model on 700-wide word vectors of the training rows, and its weights."""
     data, fm = _word2vec_train(spark, data_dir)
     tr = featurise(fm, data.where("is_train"))
     try:
@@ -245,14 +250,17 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of logistic regression without intercept on 700-wide word vectors."""
     return _linear_weights(spark, data_dir, "logistic", False, intercept=False)[1]
 
 
 def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the linear SVM (hinge, L2 0.01, no intercept) on 700-wide word vectors."""
     return _linear_weights(spark, data_dir, "svm", False)[1]
 
 
 def _test_scores(spark: SparkSession, data_dir: str, feats: Features, name: str, **params) -> DataFrame:
+    """Test-row label, class-1 probability and prediction of one model."""
     data = labelled_corpus(spark, data_dir)
     stop = feats.stop_words(spark, data_dir)
     train, test = data.where("is_train"), data.where("NOT is_train")
@@ -298,17 +306,20 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- word features as tables ---------------------------------------------------------
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review and hash bucket (width 1,000): count of its stop-word-free tokens."""
     stop = read_stop_words(spark, data_dir, STANDARD)
     return ft.hashed_counts(load_corpus(spark, data_dir), 1000, stop)
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hash bucket (width 1,000): document frequency and IDF over the corpus."""
     stop = read_stop_words(spark, data_dir, STANDARD)
     docs = load_corpus(spark, data_dir)
     return ft.idf_table(ft.hashed_counts(docs, 1000, stop), docs.count(), 1000)
 
 
 def _tfidf(spark: SparkSession, data_dir: str, width: int, stop_list: str | None) -> DataFrame:
+    """Per review and non-zero bucket: count x IDF at the given width and stop list."""
     stop = read_stop_words(spark, data_dir, stop_list) if stop_list else []
     docs = load_corpus(spark, data_dir)
     counts = ft.hashed_counts(docs, width, stop)
@@ -316,10 +327,12 @@ def _tfidf(spark: SparkSession, data_dir: str, width: int, stop_list: str | None
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF entries at width 1,000 with standard stop words removed."""
     return _tfidf(spark, data_dir, 1000, STANDARD)
 
 
 def tfidf_features_keep_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF entries at width 1,500 with stop words kept."""
     return _tfidf(spark, data_dir, 1500, None)
 
 
@@ -333,10 +346,12 @@ def corpus_word2vec(spark: SparkSession, data_dir: str, width: int = 700) -> Pip
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 700-wide Word2Vec vector of every token of the corpus."""
     return ft.word_vector_table(corpus_word2vec(spark, data_dir))
 
 
 def word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review: the mean of the 700-wide vectors of its tokens."""
     model = corpus_word2vec(spark, data_dir)
     return model.transform(load_corpus(spark, data_dir)).select(
         "review_id", vector_to_array("features").alias("vector")
@@ -355,6 +370,7 @@ def fold_frames(spark: SparkSession, data_dir: str, feats: Features, fold: int):
 
 
 def grid_points() -> list[tuple[int, int, int]]:
+    """The (depth, bins, trees) points of the forest grid."""
     return list(product(GRID_DEPTHS, GRID_BINS, GRID_TREES))
 
 
@@ -364,6 +380,7 @@ def fold_sets(spark: SparkSession, data_dir: str, feats: Features) -> list[tuple
 
 
 def release(frames) -> None:
+    """Unpersist every cached frame of a list of fold pairs."""
     for pair in frames:
         for df in pair:
             df.unpersist()
@@ -408,6 +425,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tuned_forest(spark: SparkSession, data_dir: str, feats: Features) -> DataFrame:
+    """Best grid point by 5-fold AUC, refitted on all training rows and scored on test rows."""
     table = grid_table(forest_grid_scores(spark, data_dir, feats)).where("best").first()
     res, _, n_test = holdout_run(spark, data_dir, feats, "forest", num_trees=table.num_trees,
                                  max_depth=table.max_depth, max_bins=table.max_bins)
@@ -418,10 +436,12 @@ def _tuned_forest(spark: SparkSession, data_dir: str, feats: Features) -> DataFr
 
 
 def forest_tfidf_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned forest on 1,000-bucket TF-IDF (stop words kept): chosen point, CV and test AUC."""
     return _tuned_forest(spark, data_dir, Features("tfidf", 1000, None))
 
 
 def forest_word2vec_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned forest on 300-wide word vectors: chosen point, CV and test AUC."""
     return _tuned_forest(spark, data_dir, Features("word2vec", 300))
 
 
@@ -446,10 +466,12 @@ COMPARED_FEATURES = (Features("tfidf", 1000), Features("word2vec", 300))
 
 
 def _family(feats: Features) -> str:
+    """Name of a feature family in result tables."""
     return feats.kind
 
 
 def _fit_and_summarise(name: str, feats: Features, fit_rows: DataFrame, held_rows: DataFrame) -> dict:
+    """Fit one compared model on fit rows and summarise it on held rows."""
     params = {"max_iter": 500 if feats.kind == "tfidf" else 700} if name == "mlp" else {}
     model = estimator(name, feats.width, **params).fit(fit_rows)
     return summary(scored(model, held_rows, name))
@@ -457,6 +479,7 @@ def _fit_and_summarise(name: str, feats: Features, fit_rows: DataFrame, held_row
 
 def _compare(spark: SparkSession, fit_rows: DataFrame, held_rows: DataFrame, feats: Features,
              parallelism: int) -> list[tuple[str, dict]]:
+    """All compared models on one pair of featurised frames, as concurrent jobs."""
     def task(name):
         return name, _fit_and_summarise(name, feats, fit_rows, held_rows)
     return _run_parallel([lambda n=n: task(n) for n in COMPARED_MODELS], parallelism)
@@ -540,6 +563,7 @@ def apply_sentiment_model(model: PipelineModel, reviews: DataFrame) -> DataFrame
 
 
 def scoring_model_key(data_dir: str) -> str:
+    """Model-store entry of the scoring model for a data folder."""
     return store.model_key("sentiment_scoring", data_dir, width=700)
 
 

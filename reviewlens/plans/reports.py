@@ -33,6 +33,7 @@ def load_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled corpus under canonical names: ``doc_id, label, text``."""
     return cp.corpus_view(read_table(spark, data_dir, "reviews"))
 
 
@@ -61,36 +62,47 @@ def merge_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews landed in two or more versions, and whether their labels differ."""
     return cp.conflicting_review_ids(read_table(spark, data_dir, "reviews"))
 
 
 def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, distinct ids, repeats, missing and invalid labels, null and
+    blank texts, late rows, null movies.
+    """
     return cp.load_quality_report(read_table(spark, data_dir, "reviews"))
 
 
 # -- text ---------------------------------------------------------------------
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review with markup removed and entities decoded (null stays null)."""
     return load_corpus(spark, data_dir).select("review_id", tx.strip_html("text").alias("text"))
 
 
 def letters_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review, markup-free, with every code point outside ASCII letters turned into
+    a space.
+    """
     return load_corpus(spark, data_dir).select(
         "review_id", tx.letters_only(tx.strip_html("text")).alias("text")
     )
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review as its lower-case runs of ASCII letters."""
     return load_corpus(spark, data_dir).select("review_id", words_of("text").alias("tokens"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review lower-cased and split at every single whitespace character."""
     return load_corpus(spark, data_dir).select(
         "review_id", tx.tokenize("text").alias("tokens")
     )
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenized corpus reviews without the standard stop list (order and repeats kept)."""
     stop = read_stop_words(spark, data_dir, STANDARD)
     return load_corpus(spark, data_dir).select(
         "review_id", raw_tokens("text", stop).alias("tokens")
@@ -98,6 +110,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review as clean words (extended stop list removed) joined by single spaces."""
     stop = read_stop_words(spark, data_dir, EXTENDED)
     return load_corpus(spark, data_dir).select("review_id", tx.clean_text("text", stop).alias("text"))
 
@@ -124,6 +137,7 @@ def clean_corpus(spark: SparkSession, data_dir: str, list_name: str) -> DataFram
 # -- vocabulary and word statistics --------------------------------------------
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 most frequent clean words (two letters or more), indexed alphabetically."""
     return voc.top_vocabulary(clean_corpus(spark, data_dir, EXTENDED), k=1000)
 
 
@@ -135,28 +149,34 @@ def bag_of_words_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def word_label_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean word: reviews containing it and the share of them that are positive."""
     return voc.word_label_probability(clean_corpus(spark, data_dir, STANDARD))
 
 
 def polar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most positive and 20 most negative words among words in at least 3 reviews."""
     return voc.polar_words(word_label_probability(spark, data_dir), k=20, min_documents=3)
 
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent pairs of adjacent clean words."""
     return voc.top_bigrams(clean_corpus(spark, data_dir, STANDARD), k=100)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct clean words."""
     return voc.approx_distinct_terms(clean_corpus(spark, data_dir, STANDARD))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent clean words with their counts."""
     return voc.approx_top_terms(clean_corpus(spark, data_dir, STANDARD), k=100)
 
 
 # -- labels, splits, descriptive reports ---------------------------------------
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review with its label mapped to 0.0, 1.0, ... by falling frequency."""
     docs = load_corpus(spark, data_dir).select("review_id", F.col("label").alias("sentiment"))
     return ins.index_labels(docs, "sentiment", "label_index").select(
         "review_id", "sentiment", "label_index"
@@ -164,6 +184,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corpus review with its hash bucket and training or test side."""
     docs = load_corpus(spark, data_dir)
     return docs.select(
         "review_id", split_bucket("review_id").alias("bucket"), is_train("review_id").alias("is_train")
@@ -171,16 +192,19 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training review with its cross-validation fold (0 to 4)."""
     docs = load_corpus(spark, data_dir).where(is_train("review_id"))
     return docs.select("review_id", fold_of("review_id").alias("fold"))
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per split and label, with the share within the split."""
     docs = load_corpus(spark, data_dir).withColumn("is_train", is_train("review_id"))
     return ins.label_balance(docs)
 
 
 def movie_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: title, reviews, positives, positive share and mean length."""
     return ins.movie_sentiment_summary(
         load_corpus(spark, data_dir), read_table(spark, data_dir, "movies")
     )
@@ -194,11 +218,13 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: reviews, word totals, mean and maximum words, mean characters, empty reviews."""
     docs = load_corpus(spark, data_dir).withColumn("words", words_of("text"))
     return ins.review_length_profile(docs)
 
 
 def review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: approximate 50th, 90th and 99th percentile of word counts."""
     docs = load_corpus(spark, data_dir).select("label", words_of("text").alias("words"))
     return ins.review_length_quantiles(docs)
 
@@ -221,28 +247,35 @@ def lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon-scored reviews whose prediction differs from the label."""
     return mt.misclassified(lexicon_predictions(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the lexicon scores (ties count one half)."""
     return mt.roc_auc(lexicon_predictions(spark, data_dir))
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of the lexicon scores from a curve down-sampled to about 1,000 points."""
     return mt.roc_auc(lexicon_predictions(spark, data_dir), num_bins=1000)
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 of the lexicon predictions."""
     return mt.weighted_f1(lexicon_predictions(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lexicon predictions equal to the label."""
     return mt.accuracy(lexicon_predictions(spark, data_dir))
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lexicon predictions different from the label."""
     return mt.error_rate(lexicon_predictions(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon-scored reviews per (label, prediction) pair."""
     return mt.confusion_matrix(lexicon_predictions(spark, data_dir))
