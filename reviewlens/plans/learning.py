@@ -445,20 +445,31 @@ def forest_word2vec_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned_forest(spark, data_dir, Features("word2vec", 300))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-fold logistic regression on 700-wide word vectors: per-fold AUC and F1."""
-    folds = fold_sets(spark, data_dir, Features("word2vec", 700))
+def cross_validated(spark: SparkSession, data_dir: str, feats: Features, name: str,
+                    parallelism: int = FOLDS, **params) -> DataFrame:
+    """5-fold scores of any classifier: per fold n_fit, n_held, AUC and weighted F1.
+
+    Features are fitted inside each fold on its fit rows; the five fits run
+    as concurrent Spark jobs.
+    """
+    folds = fold_sets(spark, data_dir, feats)
     try:
         def task(fold):
             fit_rows, held_rows = folds[fold]
-            res = summary(scored(md.logistic().fit(fit_rows), held_rows, "logistic"))
+            model = estimator(name, feats.width, **params).fit(fit_rows)
+            res = summary(scored(model, held_rows, name))
             return (fold, fit_rows.count(), held_rows.count(), res["auc"], res["weighted_f1"])
-        rows = _run_parallel([lambda f=f: task(f) for f in range(FOLDS)], FOLDS)
+        rows = _run_parallel([lambda f=f: task(f) for f in range(FOLDS)], parallelism)
     finally:
         release(folds)
     return _rows(spark, rows, "fold int, n_fit bigint, n_held bigint, auc double, weighted_f1 double")
 
 
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-fold logistic regression on 700-wide word vectors: per-fold AUC and F1."""
+    return cross_validated(spark, data_dir, Features("word2vec", 700), "logistic")
+
+
 # -- model comparison ----------------------------------------------------------------
 
 COMPARED_MODELS = ("forest", "svm", "mlp", "logistic")
