@@ -43,3 +43,10 @@ def test_cross_validation_covers_training_rows(spark, tiny):
     assert sum(r.n_held for r in folds) == n_train
     assert all(r.n_fit + r.n_held == n_train for r in folds)
     assert all(0 <= r.weighted_f1 <= 1 for r in folds)
+
+
+def test_cross_validation_of_another_classifier(spark, tiny):
+    feats = learning.Features("tfidf", 200, None)
+    folds = learning.cross_validated(spark, tiny, feats, "forest", num_trees=5).collect()
+    assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
+    assert all(r.auc is None or 0 <= r.auc <= 1 for r in folds)
