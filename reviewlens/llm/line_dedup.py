@@ -7,7 +7,7 @@ line with one word left out is emitted as a hashed key, equal keys are joined,
 and the edit is verified on the words.
 
 Only lines that can have such a partner get that far: lines one edit apart
-also agree in their first half or in their last, which four keys a line tell.
+also agree in their first half or in their last, which three keys a line tell.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ def _half_keys(words: Column, near_words: int) -> Column:
     n, keys = F.size(words), []
     for shorter in (n, n - 1):  # the length of the shorter line of a pair
         half = F.floor(shorter / 2).cast("int")
-        keys += [F.xxhash64(shorter, F.slice(words, 1, half)),
-                 F.xxhash64(-shorter, F.slice(words, n - (shorter - half) + 1, shorter - half))]
-    return F.when(n >= near_words, F.array(*keys))
+        keys += [F.xxhash64(F.lit(0), F.slice(words, 1, half)),
+                 F.xxhash64(F.lit(1), F.slice(words, n - (shorter - half) + 1, shorter - half))]
+    return F.when(n >= near_words, F.array_distinct(F.array(*keys)))
 
 
 def _lines(docs: DataFrame, near_words: int) -> DataFrame:
@@ -100,11 +100,11 @@ def _one_edit_apart(first: pd.Series, second: pd.Series) -> pd.Series:
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines that are one edit from a line whose first place is earlier.
 
-    ``firsts`` has the first place of each distinct line.
+    ``firsts`` has the first place of each distinct line, and numbers them.
     """
-    keyed = firsts.where("halves is not null").select("place", F.explode(F.array_distinct("halves")).alias("half"))
+    keyed = firsts.where("halves is not null").select("number", F.explode("halves").alias("half"))
     shared = keyed.groupBy("half").count().where("count > 1").select("half")
-    chosen = keyed.join(shared, "half").select("place").distinct()
+    chosen = firsts.select("number", "place").join(keyed.join(shared, "half").select("number").distinct(), "number")
     places = chosen.groupBy(F.col("place.doc").alias("of")).agg(F.collect_list("place.at").alias("ats"))
     taken = docs.join(places, docs.doc.eqNullSafe(places.of)).select(
         "doc", F.split("text", "\n").alias("lines"), F.explode("ats").alias("at"))
@@ -158,7 +158,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = staged(_lines(texts, near_words), "lines")
-    firsts = staged(lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.max("halves").alias("halves")), "first_lines")
+    firsts = staged(lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.max("halves").alias("halves"))
+                    .withColumn("number", F.monotonically_increasing_id()), "first_lines")
     near = _near_repeats(texts, firsts).withColumn("near", F.lit(True))
     found = firsts.select("a", "b", F.col("place").alias("first")).join(near.withColumnRenamed("place", "first"), "first", "left")
     gone = lines.join(found, ["a", "b"]).where(F.col("near") | (F.col("place") > F.col("first"))).select(
