@@ -18,6 +18,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from reviewlens.llm.staging import staged
 
@@ -65,7 +66,7 @@ def trigram_frequencies(text: str | None) -> np.ndarray | None:
     return counts / max(1, counts.sum()) if letters else None
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _frequencies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
         yield pd.Series([trigram_frequencies(t) for t in texts], dtype=object)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from reviewlens.llm.staging import staged
 
@@ -92,7 +93,7 @@ def one_edit_apart(first: str, second: str) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _one_edit_apart(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([one_edit_apart(a, b) for a, b in zip(first, second)], dtype=bool)
 
@@ -140,7 +141,7 @@ def without_lines(text: str | None, dropped) -> str | None:
                      if at not in places or (at, signed(key(line))) not in gone)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([without_lines(t, d) for t, d in zip(text, dropped)], dtype=object)
 
