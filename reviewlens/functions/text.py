@@ -40,6 +40,13 @@ HTML5_ONLY_ENTITIES = {
     "&REG;": "&reg;",
 }
 
+# The '&' of numeric references beyond the last code point, which stand for
+# no character and must stay text.
+OUT_OF_RANGE_REFERENCE = (
+    r"&(?=#(?:0*(?:111411[2-9]|11141[2-9]\d|1114[2-9]\d\d|111[5-9]\d{3}|11[2-9]\d{4}|1[2-9]\d{5}|[2-9]\d{6}"
+    r"|[1-9]\d{7,})|[xX]0*(?:1[1-9a-fA-F][0-9a-fA-F]{4}|[2-9a-fA-F][0-9a-fA-F]{5}|[1-9a-fA-F][0-9a-fA-F]{6,})))"
+)
+
 # Java's \s class, the separator set of Spark ML's Tokenizer.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
@@ -59,7 +66,7 @@ def decode_entities(c: Column | str) -> Column:
     Apache Commons Text, which ships with Spark; rows without '&' skip it.
     """
     c = _col(c)
-    fixed = c
+    fixed = F.regexp_replace(c, F.lit(OUT_OF_RANGE_REFERENCE), F.lit("&amp;"))
     for name, html4 in HTML5_ONLY_ENTITIES.items():
         fixed = F.replace(fixed, F.lit(name), F.lit(html4))
     decoded = F.reflect(
@@ -73,9 +80,14 @@ def decode_entities(c: Column | str) -> Column:
 def strip_html(c: Column | str) -> Column:
     """Remove markup, then decode HTML entities once; adds no separator.
 
-    ``'good<br>film'`` gives ``'goodfilm'``; null stays null.
+    ``'good<br>film'`` gives ``'goodfilm'``; null stays null.  All markup ends
+    in '>', so the text after the last one is not searched: an unclosed tag or
+    comment would be tried from every '<' to the end.
     """
-    return decode_entities(F.regexp_replace(_col(c), F.lit(HTML_MARKUP), F.lit("")))
+    c = _col(c)
+    rest = F.substring_index(c, ">", -1)
+    marked = F.substring(c, F.lit(1), F.length(c) - F.length(rest))
+    return decode_entities(F.concat(F.regexp_replace(marked, F.lit(HTML_MARKUP), F.lit("")), rest))
 
 
 def letters_only(c: Column | str) -> Column:
@@ -109,7 +121,7 @@ def tokenize(c: Column | str) -> Column:
     """
     c = _col(c)
     lowered = F.lower(c)
-    trimmed = F.regexp_replace(lowered, F.lit(WHITESPACE_CLASS + r"+\z"), F.lit(""))
+    trimmed = F.regexp_replace(lowered, F.lit(f"(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}++" + r"\z"), F.lit(""))
     return (
         F.when(c.isNull(), _empty_strings())
         .when(lowered == "", F.array(F.lit("")))

@@ -80,7 +80,7 @@ def tfidf_pipeline(width: int, stop_words: list[str] | None = None, text_col: st
 
 def word2vec_pipeline(width: int, stop_words: list[str] | None = None, seed: int = 42,
                       num_partitions: int = 1, text_col: str = "text",
-                      output_col: str = "features", min_count: int = 0) -> Pipeline:
+                      output_col: str = "features", min_count: int = 0, passes: int = 1) -> Pipeline:
     """Tokens -> skip-gram Word2Vec; the document vector is the token mean.
 
     Tokens without a vector add zeros but count in the mean; no tokens give
@@ -90,13 +90,13 @@ def word2vec_pipeline(width: int, stop_words: list[str] | None = None, seed: int
     return Pipeline(stages=[
         ReviewTokens(inputCol=text_col, outputCol="tokens", mode="raw", stopWords=stop_words or []),
         Word2Vec(inputCol="tokens", outputCol=output_col, vectorSize=width, minCount=min_count,
-                 windowSize=5, maxIter=1, seed=seed, numPartitions=num_partitions),
+                 windowSize=5, maxIter=passes, seed=seed, numPartitions=num_partitions),
     ])
 
 
 # Word2Vec trains each partition on its shard and averages the shards' word
 # vectors after every iteration; small shards learn little, one huge shard is
-# slow.  One training partition per this many tokens, up to the parallelism
+# slow.  One training partition per this many tokens, whatever the cluster
 # (measured: 1M tokens at width 700 train in 27 s on 4 partitions, 62 s on 1,
 # with equal downstream AUC).
 WORD2VEC_TOKENS_PER_PARTITION = 250_000
@@ -118,18 +118,16 @@ def word2vec_plan(docs: DataFrame, width: int, tokens_col: str = "tokens",
             f"Word2Vec model of about {vocab} words x {width} needs ~{need >> 20} MiB; "
             "raise min_count or lower the width"
         )
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-tokens // WORD2VEC_TOKENS_PER_PARTITION)))
-    return vocab, parts
+    return vocab, max(1, -(-tokens // WORD2VEC_TOKENS_PER_PARTITION))
 
 
 def fit_word2vec(docs: DataFrame, width: int, stop_words: list[str] | None, seed: int = 42,
-                 num_partitions: int | None = None, min_count: int = 0) -> PipelineModel:
+                 num_partitions: int | None = None, min_count: int = 0, passes: int = 1) -> PipelineModel:
     """Fit the Word2Vec pipeline after checking the model size."""
     tokens = ReviewTokens(inputCol="text", outputCol="tokens", stopWords=stop_words or [])
     _, parts = word2vec_plan(tokens.transform(docs), width)
     return word2vec_pipeline(width, stop_words, seed, num_partitions or parts,
-                             min_count=min_count).fit(docs)
+                             min_count=min_count, passes=passes).fit(docs)
 
 
 def nonzero_entries(df: DataFrame, key: str, vector_col: str, index_name: str,

@@ -55,13 +55,18 @@ def commit(spark: SparkSession, store: str, version_name: str, info: dict) -> No
 def conform(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into (rows fitting the schema, rows that do not).
 
-    A row fits when its key columns are present; everything else, nulls
-    included, is data and passes through.
+    A row fits when its key columns are present and every value has the
+    column's type; nulls are data.  Rows that do not fit keep their values as
+    text.
     """
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEWS.fields]
-    typed = landed.select(*cols)
-    fits = F.col("review_id").isNotNull() & F.col("loaded_at").isNotNull() & F.col("source_file").isNotNull()
-    return typed.where(fits), typed.where(~fits)
+    fits = F.lit(True)
+    for f in REVIEWS.fields:
+        fits = fits & (F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull())
+    for key in ("review_id", "loaded_at", "source_file"):
+        fits = fits & F.col(key).isNotNull()
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in REVIEWS.fields]
+    as_text = [F.col(f.name).cast("string").alias(f.name) for f in REVIEWS.fields]
+    return landed.where(fits).select(*typed), landed.where(~fits).select(*as_text)
 
 
 def ingest(spark: SparkSession, landed: DataFrame, store: str) -> str:

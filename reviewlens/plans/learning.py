@@ -59,6 +59,8 @@ class Features:
     kind: str
     width: int
     stop_list: str | None = STANDARD
+    #: Training passes of Word2Vec: narrow vectors need several on a small corpus.
+    passes: int = 1
 
     def stop_words(self, spark: SparkSession, data_dir: str) -> list[str]:
         return read_stop_words(spark, data_dir, self.stop_list) if self.stop_list else []
@@ -66,20 +68,18 @@ class Features:
     def fit(self, docs: DataFrame, stop_words: list[str]) -> PipelineModel:
         if self.kind == "tfidf":
             return ft.tfidf_pipeline(self.width, stop_words).fit(docs)
-        return ft.fit_word2vec(docs, self.width, stop_words, seed=SEED)
+        return ft.fit_word2vec(docs, self.width, stop_words, seed=SEED, passes=self.passes)
 
 
 # Iterative trainers (L-BFGS, tree growing) run one Spark job per iteration,
 # and each job pays a per-task cost.  Cached training rows are therefore
-# split by volume: one partition per this many rows, up to the parallelism.
+# split by volume: one partition per this many rows.
 ROWS_PER_PARTITION = 20_000
 
 
 def featurise(model: PipelineModel, docs: DataFrame, *keep: str) -> DataFrame:
     """Apply a fitted feature model; keep what training needs; cache, sized by rows."""
-    n_rows = docs.count()
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-n_rows // ROWS_PER_PARTITION)))
+    parts = max(1, -(-docs.count() // ROWS_PER_PARTITION))
     out = model.transform(docs).select("review_id", "label", "features", *keep).repartition(parts)
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -175,7 +175,7 @@ def forest_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-tree forest on 300-wide mean word vectors: test AUC."""
-    return _auc_report(spark, data_dir, Features("word2vec", 300), "forest")
+    return _auc_report(spark, data_dir, Features("word2vec", 300, passes=5), "forest")
 
 
 def logistic_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,7 +442,7 @@ def forest_tfidf_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_word2vec_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned forest on 300-wide word vectors: chosen point, CV and test AUC."""
-    return _tuned_forest(spark, data_dir, Features("word2vec", 300))
+    return _tuned_forest(spark, data_dir, Features("word2vec", 300, passes=5))
 
 
 def cross_validated(spark: SparkSession, data_dir: str, feats: Features, name: str,
@@ -473,7 +473,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- model comparison ----------------------------------------------------------------
 
 COMPARED_MODELS = ("forest", "svm", "mlp", "logistic")
-COMPARED_FEATURES = (Features("tfidf", 1000), Features("word2vec", 300))
+COMPARED_FEATURES = (Features("tfidf", 1000), Features("word2vec", 300, passes=5))
 
 
 def _family(feats: Features) -> str:
@@ -573,16 +573,22 @@ def apply_sentiment_model(model: PipelineModel, reviews: DataFrame) -> DataFrame
     )
 
 
-def scoring_model_key(data_dir: str) -> str:
-    """Model-store entry of the scoring model for a data folder."""
-    return store.model_key("sentiment_scoring", data_dir, width=700)
+def scoring_model_key(data_dir: str, docs: DataFrame) -> str:
+    """Model-store entry of the scoring model trained on exactly these rows."""
+    content = docs.agg(F.count("*"), F.bit_xor(F.xxhash64("review_id", "label", "text"))).first()
+    return store.model_key("sentiment_scoring", data_dir, width=700, rows=tuple(content))
+
+
+def retrained_model_key(data_dir: str) -> str:
+    """Model-store entry of the model that follows the change feed."""
+    return store.model_key("sentiment_retrained", data_dir, width=700)
 
 
 def scoring_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored scoring model trained on the whole corpus (fitted if absent)."""
     stop = read_stop_words(spark, data_dir, STANDARD)
     docs = load_corpus(spark, data_dir).select("review_id", F.col("label").cast("double").alias("label"), "text")
-    return store.get_or_fit(spark, scoring_model_key(data_dir), lambda: fit_sentiment_model(docs, stop))
+    return store.get_or_fit(spark, scoring_model_key(data_dir, docs), lambda: fit_sentiment_model(docs, stop))
 
 
 def score_unlabeled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -627,7 +633,7 @@ def retrain_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_sentiment_model(training, stop)
     finally:
         training.unpersist()
-    key = scoring_model_key(data_dir)
+    key = retrained_model_key(data_dir)
     version = store.stage(spark, key, model)
     reviews = distinct_unlabeled(read_table(spark, data_dir, "unlabeled_reviews"))
     out = apply_sentiment_model(store.load_version(spark, key, version), reviews).select(

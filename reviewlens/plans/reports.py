@@ -154,8 +154,11 @@ def word_label_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polar_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most positive and 20 most negative words among words in at least 3 reviews."""
-    return voc.polar_words(word_label_probability(spark, data_dir), k=20, min_documents=3)
+    """The 20 most positive and 20 most negative words among words in at least 3 reviews; writes the report."""
+    report = voc.polar_words(word_label_probability(spark, data_dir), k=20, min_documents=3)
+    folder = run_folder(spark, "polar_words")
+    report.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:

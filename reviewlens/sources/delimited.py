@@ -22,6 +22,9 @@ REVIEW_TSV = T.StructType(
     ]
 )
 
+#: Column in which the reader keeps lines whose number of fields is wrong.
+MISSHAPEN = "_misshapen"
+
 
 def _typed(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Bind by header name and cast; returns (good rows, bad rows with reason)."""
@@ -38,6 +41,8 @@ def _typed(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     failed = failures[0]
     for c in failures[1:]:
         failed = failed | c
+    if MISSHAPEN in raw.columns:
+        failed = failed | F.col(MISSHAPEN).isNotNull()
     flagged = raw.select(*casts, failed.alias("_failed"), *[
         F.col(f"`{f.name}`").alias(f"_raw_{f.name}") for f in schema.fields
     ])
@@ -63,7 +68,8 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_TSV,
 
     ``quoted=True`` reads RFC 4180 style fields (double quotes, doubled
     inner quotes, embedded tabs and newlines); ``quoted=False`` turns quoting
-    off so quote marks stay as data.  Empty fields read as null.
+    off so quote marks stay as data.  Empty fields read as null.  Lines with
+    too few or too many fields are bad records, like values of a wrong type.
     """
     reader = (
         spark.read.option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
@@ -73,7 +79,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_TSV,
         reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
     else:
         reader = reader.option("quote", "")
-    raw = reader.csv(path)
+    header = reader.csv(path).columns
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in [*header, MISSHAPEN]])
+    raw = reader.schema(fields).option("columnNameOfCorruptRecord", MISSHAPEN).csv(path)
     good, bad = _typed(raw, schema)
     return _empty_as_null(good, schema), bad
 
@@ -117,6 +125,6 @@ def write_feature_csv(df: DataFrame, features_col: str, width: int, label_col: s
 
     The sparse vector is densified only here, in the sink, one row at a time.
     """
-    arr = vector_to_array(F.col(features_col))
-    cols = [arr[i].cast("int").alias(str(i)) for i in range(width)]
-    df.select(*cols, F.col(label_col)).write.mode("errorifexists").option("header", True).csv(path)
+    dense = df.select(vector_to_array(F.col(features_col)).cast("array<int>").alias("_dense"), F.col(label_col))
+    cols = [F.get("_dense", F.lit(i)).alias(str(i)) for i in range(width)]
+    dense.select(*cols, F.col(label_col)).write.mode("errorifexists").option("header", True).csv(path)

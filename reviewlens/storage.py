@@ -7,6 +7,8 @@ wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that is complete as soon as it exists.
+
+    It is written under a hidden name beside ``path`` and then renamed.
+    Returns False, and changes nothing, if ``path`` exists already.
+    """
+    fs, target = _fs_and_path(spark, path)
+    if fs.exists(target):
+        return False
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        target.getParent(), f"_{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    return bool(fs.rename(draft, target))

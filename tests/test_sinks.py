@@ -42,3 +42,13 @@ def test_tsv_reader_sends_misfit_rows_to_bad_records(spark):
     assert sorted((r.review_id, r.sentiment, r.review) for r in good.collect()) == [
         ("a", 1, "fine"), ("c", 0, 'tab\there\nand "quotes"')]
     assert [(r.review_id, r.sentiment, r.reason) for r in bad.collect()] == [("b", "abc", "schema_mismatch")]
+
+
+def test_misshapen_lines_are_bad_records(spark):
+    folder = run_folder(spark, "test_misshapen")
+    lines = ["review_id\tsentiment\treview", "r1\t1\tgood", "r2\t0", "r3\t1\tgood\textra", "r4\tabc\tbad type"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(folder)
+    for quoted in (True, False):
+        good, bad = read_tsv(spark, folder, quoted=quoted)
+        assert [r.review_id for r in good.collect()] == ["r1"]
+        assert sorted(r.review_id for r in bad.collect()) == ["r2", "r3", "r4"]

@@ -1,9 +1,12 @@
 """Text cleaning functions on hand-made rows, including odd ones."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 
@@ -114,3 +117,20 @@ def test_ascii_words_equals_split_of_letters_only(spark, raw):
     df = spark.createDataFrame([(raw,)], "t string")
     row = df.select(tx.ascii_words("t").alias("a"), tx.split_words(tx.letters_only("t")).alias("b")).first()
     assert row.a == row.b
+
+
+def test_references_beyond_the_last_code_point_stay_text(spark):
+    texts = ["&#1114112;x", "&#x110000;", "&#99999999999;", "&#1114111;", "&#x10FFFF;", "a &amp; b", "&#0000065;"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(tx.strip_html("t")).collect()
+    assert [r[0] for r in rows] == ["&#1114112;x", "&#x110000;", "&#99999999999;", "\U0010ffff", "\U0010ffff", "a & b", "A"]
+
+
+def test_cleaning_time_does_not_explode_on_long_odd_reviews(spark):
+    # Made-up reviews of 60,000 characters: unclosed markup and one long run of blanks.
+    texts = ["<!-- " * 12_000, "<a " * 20_000, "x" + " " * 60_000 + "y"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    start = time.perf_counter()
+    rows = df.select(F.length(tx.strip_html("t")), F.size(tx.tokenize("t"))).collect()
+    assert time.perf_counter() - start < 5
+    assert [r[0] for r in rows] == [len(t) for t in texts]
+    assert rows[2][1] == 60_001
