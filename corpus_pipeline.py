@@ -41,7 +41,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every document; ``ids`` decode to the normalised text."""
     codec = word_bpe.corpus_encoder(docs, jobs.tokenizer_path())
-    return docs.select("doc_id", "source", word_bpe.encoded(F.col("text"), codec).alias("ids"))
+    return word_bpe.encoded_rows(docs.select("doc_id", "source", "text"), codec)
 
 
 STAGES = [

@@ -21,10 +21,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from reviewlens.session import run_folder
 
@@ -236,9 +238,10 @@ class WordEncoder:
 
     def __init__(self, splitter: WordSplitter, encode_word):
         self._splitter = splitter
-        self._words = Remembered(lambda word: np.array(
+        words = Remembered(lambda word: np.array(
             [splitter.special[word]] if word in splitter.special else encode_word(word), np.uint32).tobytes())
-        self._pieces = Remembered(lambda piece: b"".join([self._words[word] for word in splitter.words(piece)]))
+        # Nothing here refers back to the encoder, so its tables go as soon as a task ends.
+        self._pieces = Remembered(lambda piece: b"".join([words[word] for word in splitter.words(piece)]))
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text as unsigned 32-bit integers; null counts as empty."""
@@ -321,6 +324,22 @@ def encoded(text: Column, codec: WordBpe) -> Column:
     return of_texts(text)
 
 
+def encoded_rows(rows: DataFrame, codec: WordBpe, text_col: str = "text") -> DataFrame:
+    """``rows`` with the text column replaced by ``ids``, a few texts in memory at a time."""
+    kept = [c for c in rows.columns if c != text_col]
+    schema = StructType([*(rows.schema[c] for c in kept), StructField("ids", ArrayType(IntegerType()))])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = codec.open()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                ids = [opened.encode(text.as_py()).astype(np.int32) for text in part.column(0)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(ids, pa.list_(pa.int32()))], [*kept, "ids"])
+
+    return rows.select(text_col, *kept).mapInArrow(encode, schema)
+
+
 def decoded(ids: Column, codec: WordBpe) -> Column:
     """The text that token ids stand for; null ids count as none."""
 
