@@ -45,13 +45,17 @@ def _half_keys(words: Column, near_words: int) -> Column:
     return F.when(n >= near_words, F.array_distinct(F.array(*keys)))
 
 
+def _line_keys(text: Column) -> list[Column]:
+    """Two hashes that together name a line's words."""
+    return [F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b")]
+
+
 def _lines(docs: DataFrame, near_words: int) -> DataFrame:
     """Place and keys of every line that has a word."""
     split = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     worded = split.where(F.btrim("line", F.lit(BLANKS)) != "").select("doc", "at", _words(F.col("line")).alias("words"))
-    text = F.array_join("words", " ")
-    return worded.select(F.struct("doc", "at").alias("place"), F.xxhash64(text).alias("a"),
-                         F.xxhash64(text, F.lit(1)).alias("b"), _half_keys(F.col("words"), near_words).alias("halves"))
+    return worded.select(F.struct("doc", "at").alias("place"), *_line_keys(F.array_join("words", " ")),
+                         _half_keys(F.col("words"), near_words).alias("halves"))
 
 
 def left_out_hashes(words: list[bytes]) -> tuple[int, np.ndarray, np.ndarray]:
@@ -99,34 +103,35 @@ def _one_edit_apart(first: pd.Series, second: pd.Series) -> pd.Series:
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Places of lines that are one edit from a line whose first place is earlier.
+    """Keys ``a, b`` of lines that are one edit from a line whose first place is earlier.
 
     ``firsts`` has the first place of each distinct line, and numbers them.
     """
     keyed = firsts.where("halves is not null").select("number", F.explode("halves").alias("half"))
     shared = keyed.groupBy("half").count().where("count > 1").select("half")
     chosen = firsts.select("number", "place").join(keyed.join(shared, "half").select("number").distinct(), "number")
-    places = chosen.groupBy(F.col("place.doc").alias("of")).agg(F.collect_list("place.at").alias("ats"))
+    places = staged(chosen.groupBy(F.col("place.doc").alias("of")).agg(F.collect_list("place.at").alias("ats")), "line_places")
     taken = docs.join(places, docs.doc.eqNullSafe(places.of)).select(
         "doc", F.split("text", "\n").alias("lines"), F.explode("ats").alias("at"))
-    lines = staged(
-        taken.select(F.struct("doc", "at").alias("place"), F.array_join(_words(F.get("lines", F.col("at"))), " ").alias("text"))
-        .where("text <> ''").withColumn("line", F.monotonically_increasing_id()), "lines_to_compare")
-
-    variants = staged(lines.select("line", "text").mapInArrow(_variants, "line long, key long, kind int")
-                      .join(lines.select("line", "place"), "line"), "line_variants")
-    earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("place", "line")))
-    groups = variants.groupBy("key").agg(
+    found = staged(taken.select(F.struct("doc", "at").alias("place"),
+                                F.array_join(_words(F.get("lines", F.col("at"))), " ").alias("text")).where("text <> ''"),
+                   "lines_to_compare")
+    # Numbered in order of place, so that a line's number alone tells which of two came first.
+    lines = staged(found.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "numbered_lines")
+
+    variants = staged(lines.select("line", "text").mapInArrow(_variants, "line long, key long, kind int"), "line_variants")
+    earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("line")))
+    groups = staged(variants.groupBy("key").agg(
         F.count("*").alias("n"), earliest(REPLACED).alias("replaced"), earliest(WHOLE).alias("whole"),
-        earliest(SHORTENED).alias("shortened")).where("n > 1").drop("n")
+        earliest(SHORTENED).alias("shortened")).where("n > 1").drop("n"), "shared_variants")
     # A whole line meets shortened ones and the reverse; shortened ones may be two edits apart.
     other = (F.when(F.col("kind") == REPLACED, F.col("replaced")).when(F.col("kind") == WHOLE, F.col("shortened"))
              .otherwise(F.col("whole")))
-    pairs = (variants.join(groups, "key").select("line", "place", other.alias("other"))
-             .where(F.col("other.place") < F.col("place")).select("line", "place", F.col("other.line").alias("earlier")).distinct())
-    text, earlier = lines.select("line", "text"), lines.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text"))
-    return (pairs.join(text, "line").join(earlier, "earlier").where(_one_edit_apart("text", "earlier_text"))
-            .select("place").distinct())
+    pairs = variants.join(groups, "key").select("line", other.alias("earlier")).where("earlier < line").distinct()
+    earlier = lines.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text"), F.col("place").alias("earlier_place"))
+    near = pairs.join(lines, "line").join(earlier, "earlier").where(
+        (F.col("earlier_place") < F.col("place")) & _one_edit_apart("text", "earlier_text"))
+    return near.select(*_line_keys(F.col("text"))).distinct()
 
 
 def without_lines(text: str | None, dropped) -> str | None:
@@ -159,13 +164,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = staged(_lines(texts, near_words), "lines")
-    firsts = staged(lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.max("halves").alias("halves"))
+    firsts = staged(lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.max("halves").alias("halves"), F.count("*").alias("n"))
                     .withColumn("number", F.monotonically_increasing_id()), "first_lines")
-    near = _near_repeats(texts, firsts).withColumn("near", F.lit(True))
-    found = firsts.select("a", "b", F.col("place").alias("first")).join(near.withColumnRenamed("place", "first"), "first", "left")
-    gone = lines.join(found, ["a", "b"]).where(F.col("near") | (F.col("place") > F.col("first"))).select(
+    # Lines of which something goes: all but the first place, or every place where none is named.
+    repeated = firsts.where("n > 1").select("a", "b", F.col("place").alias("first"))
+    near = _near_repeats(texts, firsts).withColumn("first", F.lit(None).cast(firsts.schema["place"].dataType))
+    going = staged(repeated.unionByName(near), "repeated_lines")
+    gone = lines.join(going, ["a", "b"]).where(F.col("first").isNull() | (F.col("place") > F.col("first"))).select(
         F.col("place.doc").alias("of"), F.struct(F.col("place.at").alias("at"), "a").alias("dropped"))
-    by_doc = gone.groupBy("of").agg(F.collect_set("dropped").alias("dropped"))
+    by_doc = staged(gone.groupBy("of").agg(F.collect_set("dropped").alias("dropped")), "dropped_lines")
     joined = docs.join(by_doc, docs[id_col].eqNullSafe(by_doc.of), "left")
     kept = [_without_lines(docs[c], by_doc.dropped).alias(c) if c == text_col else docs[c] for c in docs.columns]
     return joined.select(*kept, F.coalesce(F.size(by_doc.dropped), F.lit(0)).alias("dropped_lines"))
