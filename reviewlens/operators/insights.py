@@ -103,3 +103,24 @@ def duplicate_texts(docs: DataFrame, text_col: str = "clean_text") -> DataFrame:
         "text_sha256", "words", "reviews", "positive",
         ((F.col("positive") > 0) & (F.col("positive") < F.col("reviews"))).alias("label_conflict"),
     )
+
+
+def letter_mix(texts: DataFrame) -> DataFrame:
+    """``texts`` without ``text``, with the share of its letters that are not A-Z, by row and by movie.
+
+    Letters are Unicode letters, each code point for itself.  ``emptied``
+    marks texts of which letters-only cleaning leaves nothing.  Shares are null
+    where there is no letter, ``movie_share`` also without a movie; null texts
+    count as empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    counted = texts.withColumns({
+        "letters": F.regexp_count(text, F.lit(r"\p{L}")).cast("long"),
+        "non_ascii_letters": F.regexp_count(text, F.lit(r"[\p{L}&&[^a-zA-Z]]")).cast("long"),
+        "emptied": text.rlike(r"\P{IsWhite_Space}") & ~text.rlike("[a-zA-Z]"),
+    }).drop("text")
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    movies = counted.where("movie_id is not null").groupBy("movie_id").agg(
+        share(F.sum("non_ascii_letters"), F.sum("letters")).alias("movie_share"))
+    return counted.withColumn("non_ascii_share", share(F.col("non_ascii_letters"), F.col("letters"))).join(
+        movies, "movie_id", "left")

@@ -82,11 +82,12 @@ def class_counts(scored: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(row.pos or 0), int(row.neg or 0)
 
 
-def roc_auc_value(scored: DataFrame, label: str = "label", score: str = "score",
-                  num_bins: int = 0) -> float | None:
-    """Area under the ROC curve; None when either class is absent.
+def curve_area(scored: DataFrame, label: str = "label", score: str = "score", num_bins: int = 0,
+               curve: str = "areaUnderROC") -> float | None:
+    """Area under the ROC curve, or with ``areaUnderPR`` under the precision-recall curve.
 
-    ``num_bins=0`` is exact, with ties counted one half.  The two input
+    None without positive rows, for the ROC curve also without negative ones.
+    ``num_bins=0`` is exact; rows with equal scores enter the curve together.  The two input
     columns are cached for the class count and the evaluator's passes, and
     released afterwards.
     """
@@ -94,16 +95,27 @@ def roc_auc_value(scored: DataFrame, label: str = "label", score: str = "score",
                          F.col(score).cast("double").alias("score")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pos, neg = class_counts(data)
-        if pos == 0 or neg == 0:
+        if pos == 0 or (neg == 0 and curve == "areaUnderROC"):
             return None
         evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=num_bins
+            rawPredictionCol="score", labelCol="label", metricName=curve, numBins=num_bins
         )
         return float(evaluator.evaluate(data))
     finally:
         data.unpersist()
 
 
+def roc_auc_value(scored: DataFrame, label: str = "label", score: str = "score",
+                  num_bins: int = 0) -> float | None:
+    """Area under the ROC curve; None when either class is absent."""
+    return curve_area(scored, label, score, num_bins)
+
+
+def pr_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """One row ``auc``: the exact area under the precision-recall curve; null without positive rows."""
+    return _one_value(scored, "auc", curve_area(scored, label, score, curve="areaUnderPR"))
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
             num_bins: int = 0) -> DataFrame:
     """One row ``auc``; see ``roc_auc_value``."""

@@ -1,8 +1,10 @@
 """Training, tuning and scoring jobs over the labelled corpus.
 
 Every job splits the corpus by a seeded hash of the review id (about 80/20),
-fits its features on training rows only, caches the featurised rows once for
-all models that share them, and releases them at the end.  Folds for
+caches the featurised rows once for all models that share them, and releases
+them at the end.  Reports of test quality fit their features on training rows
+only; jobs that return fitted models or their scores use the features of the
+whole corpus, which need no labels.  Folds for
 cross-validation come from a second, differently salted hash of the id.
 
 Scalar results (AUC, F1, counts) are computed by Spark and returned as
@@ -214,21 +216,18 @@ def mlp_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- fitted-model outputs ------------------------------------------------------------
 
-def _word2vec_train(spark: SparkSession, data_dir: str, width: int = 700):
-    """The labelled corpus and a Word2Vec model fitted on its training rows."""
-    data = labelled_corpus(spark, data_dir)
-    feats = Features("word2vec", width)
-    stop = feats.stop_words(spark, data_dir)
-    train = data.where("is_train")
-    fm = feats.fit(train, stop)
-    return data, fm
+def corpus_features(spark: SparkSession, data_dir: str, feats: Features) -> PipelineModel:
+    """A feature model fitted on the whole labelled corpus; word vectors come from the model store."""
+    if feats.kind == "word2vec":
+        return corpus_word2vec(spark, data_dir, feats.width)
+    return feats.fit(load_corpus(spark, data_dir), feats.stop_words(spark, data_dir))
 
 
 def _linear_weights(spark: SparkSession, data_dir: str, name: str, with_intercept: bool,
                     **params) -> tuple[PipelineModel, DataFrame]:
-    """A linear model on 700-wide word vectors of the training rows, and its weights."""
-    data, fm = _word2vec_train(spark, data_dir)
-    tr = featurise(fm, data.where("is_train"))
+    """A linear model trained on 700-wide word vectors of the training rows, and its weights."""
+    fm = corpus_features(spark, data_dir, Features("word2vec", 700))
+    tr = featurise(fm, labelled_corpus(spark, data_dir).where("is_train"))
     try:
         model = estimator(name, 700, **params).fit(tr)
     finally:
@@ -239,7 +238,7 @@ def _linear_weights(spark: SparkSession, data_dir: str, name: str, with_intercep
 
 def train_logistic_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The holdout logistic model (features + classifier), from the model store."""
-    key = store.model_key("holdout_logistic_word2vec", data_dir, width=700)
+    key = store.model_key("holdout_logistic_word2vec", data_dir, width=700, rows=content_of(load_corpus(spark, data_dir)))
     return store.get_or_fit(spark, key, lambda: _linear_weights(spark, data_dir, "logistic", True)[0])
 
 
@@ -262,9 +261,8 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def _test_scores(spark: SparkSession, data_dir: str, feats: Features, name: str, **params) -> DataFrame:
     """Test-row label, class-1 probability and prediction of one model."""
     data = labelled_corpus(spark, data_dir)
-    stop = feats.stop_words(spark, data_dir)
     train, test = data.where("is_train"), data.where("NOT is_train")
-    fm = feats.fit(train, stop)
+    fm = corpus_features(spark, data_dir, feats)
     tr = featurise(fm, train)
     try:
         model = estimator(name, feats.width, **params).fit(tr)
@@ -289,9 +287,8 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split scores of the persisted holdout logistic model (loaded, not refit)."""
-    key = store.model_key("holdout_logistic_word2vec", data_dir, width=700)
-    model = store.load_current(spark, key) or train_logistic_model(spark, data_dir)
+    """Test-split scores of the persisted holdout logistic model (fitted only if absent)."""
+    model = train_logistic_model(spark, data_dir)
     test = labelled_corpus(spark, data_dir).where("NOT is_train")
     raw = F.col("_raw")
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-raw))
@@ -336,9 +333,14 @@ def tfidf_features_keep_stopwords(spark: SparkSession, data_dir: str) -> DataFra
     return _tfidf(spark, data_dir, 1500, None)
 
 
+def content_of(docs: DataFrame) -> tuple:
+    """What tells one set of labelled reviews from another: their number and a hash of all."""
+    return tuple(docs.agg(F.count("*"), F.bit_xor(F.xxhash64("review_id", F.col("label").cast("double"), "text"))).first())
+
+
 def corpus_word2vec(spark: SparkSession, data_dir: str, width: int = 700) -> PipelineModel:
     """Word2Vec over all corpus reviews, kept in the model store for scoring jobs."""
-    key = store.model_key("corpus_word2vec", data_dir, width=width)
+    key = store.model_key("corpus_word2vec", data_dir, width=width, rows=content_of(load_corpus(spark, data_dir)))
     stop = read_stop_words(spark, data_dir, STANDARD)
     return store.get_or_fit(
         spark, key, lambda: ft.fit_word2vec(load_corpus(spark, data_dir), width, stop, seed=SEED)
@@ -360,12 +362,11 @@ def word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cross-validation ----------------------------------------------------------------
 
-def fold_frames(spark: SparkSession, data_dir: str, feats: Features, fold: int):
-    """Features fitted on training rows outside ``fold``; (fit rows, held rows), cached."""
+def fold_frames(spark: SparkSession, data_dir: str, feats: Features, fold: int, fitted: PipelineModel | None = None):
+    """(fit rows, held rows), cached, with features fitted on the fit rows unless ``fitted`` is given."""
     train = labelled_corpus(spark, data_dir).where("is_train")
-    stop = feats.stop_words(spark, data_dir)
     fit_rows, held_rows = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
-    fm = feats.fit(fit_rows, stop)
+    fm = fitted or feats.fit(fit_rows, feats.stop_words(spark, data_dir))
     return featurise(fm, fit_rows), featurise(fm, held_rows)
 
 
@@ -374,9 +375,10 @@ def grid_points() -> list[tuple[int, int, int]]:
     return list(product(GRID_DEPTHS, GRID_BINS, GRID_TREES))
 
 
-def fold_sets(spark: SparkSession, data_dir: str, feats: Features) -> list[tuple[DataFrame, DataFrame]]:
-    """Cached (fit rows, held rows) of every fold, features fitted inside each fold."""
-    return [fold_frames(spark, data_dir, feats, fold) for fold in range(FOLDS)]
+def fold_sets(spark: SparkSession, data_dir: str, feats: Features,
+              fitted: PipelineModel | None = None) -> list[tuple[DataFrame, DataFrame]]:
+    """``fold_frames`` of every fold."""
+    return [fold_frames(spark, data_dir, feats, fold, fitted) for fold in range(FOLDS)]
 
 
 def release(frames) -> None:
@@ -387,13 +389,13 @@ def release(frames) -> None:
 
 
 def forest_grid_scores(spark: SparkSession, data_dir: str, feats: Features,
-                       parallelism: int | None = None) -> DataFrame:
-    """Held-fold AUC of every forest grid point in every fold: 18 x 5 fits.
+                       parallelism: int | None = None, fitted: PipelineModel | None = None) -> DataFrame:
+    """Held-fold AUC of every forest grid point in every fold: 18 x 5 fits, kept as a table.
 
     Fold features are prepared first; the 90 independent fits then run as
     concurrent Spark jobs from a few driver threads.
     """
-    folds = fold_sets(spark, data_dir, feats)
+    folds = fold_sets(spark, data_dir, feats, fitted)
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     try:
         def task(fold, point):
@@ -407,7 +409,9 @@ def forest_grid_scores(spark: SparkSession, data_dir: str, feats: Features,
         )
     finally:
         release(folds)
-    return _rows(spark, rows, "max_depth int, max_bins int, num_trees int, fold int, auc double")
+    folder = run_folder(spark, "forest_fold_scores")
+    _rows(spark, rows, "max_depth int, max_bins int, num_trees int, fold int, auc double").write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def grid_table(per_fold: DataFrame) -> DataFrame:
@@ -421,7 +425,8 @@ def grid_table(per_fold: DataFrame) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 forest settings scored by 5-fold AUC on 1,000-bucket TF-IDF (stop words kept)."""
-    return grid_table(forest_grid_scores(spark, data_dir, Features("tfidf", 1000, None)))
+    feats = Features("tfidf", 1000, None)
+    return grid_table(forest_grid_scores(spark, data_dir, feats, fitted=corpus_features(spark, data_dir, feats)))
 
 
 def _tuned_forest(spark: SparkSession, data_dir: str, feats: Features) -> DataFrame:
@@ -446,13 +451,13 @@ def forest_word2vec_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated(spark: SparkSession, data_dir: str, feats: Features, name: str,
-                    parallelism: int = FOLDS, **params) -> DataFrame:
+                    parallelism: int = FOLDS, fitted: PipelineModel | None = None, **params) -> DataFrame:
     """5-fold scores of any classifier: per fold n_fit, n_held, AUC and weighted F1.
 
-    Features are fitted inside each fold on its fit rows; the five fits run
-    as concurrent Spark jobs.
+    Features are fitted inside each fold on its fit rows unless ``fitted`` is
+    given; the five fits run as concurrent Spark jobs.
     """
-    folds = fold_sets(spark, data_dir, feats)
+    folds = fold_sets(spark, data_dir, feats, fitted)
     try:
         def task(fold):
             fit_rows, held_rows = folds[fold]
@@ -467,7 +472,8 @@ def cross_validated(spark: SparkSession, data_dir: str, feats: Features, name: s
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold logistic regression on 700-wide word vectors: per-fold AUC and F1."""
-    return cross_validated(spark, data_dir, Features("word2vec", 700), "logistic")
+    feats = Features("word2vec", 700)
+    return cross_validated(spark, data_dir, feats, "logistic", fitted=corpus_features(spark, data_dir, feats))
 
 
 # -- model comparison ----------------------------------------------------------------
@@ -575,8 +581,7 @@ def apply_sentiment_model(model: PipelineModel, reviews: DataFrame) -> DataFrame
 
 def scoring_model_key(data_dir: str, docs: DataFrame) -> str:
     """Model-store entry of the scoring model trained on exactly these rows."""
-    content = docs.agg(F.count("*"), F.bit_xor(F.xxhash64("review_id", "label", "text"))).first()
-    return store.model_key("sentiment_scoring", data_dir, width=700, rows=tuple(content))
+    return store.model_key("sentiment_scoring", data_dir, width=700, rows=content_of(docs))
 
 
 def retrained_model_key(data_dir: str) -> str:

@@ -310,6 +310,20 @@ pairs AS (
 )
 SELECT CASE WHEN total = 0 THEN NULL ELSE wins / total END AS auc FROM pairs"""
 
+PR_AUC = f"""WITH {_LEXICON},
+by_score AS (
+    SELECT score, sum(label) AS hits, count(*) AS n FROM predictions GROUP BY score
+),
+points AS (
+    SELECT score, sum(hits) OVER w / sum(hits) OVER () AS recall, sum(hits) OVER w / sum(n) OVER w AS precision
+    FROM by_score WINDOW w AS (ORDER BY score DESC)
+),
+steps AS (
+    SELECT recall - lag(recall, 1, 0) OVER w AS width, precision + lag(precision, 1, precision) OVER w AS heights
+    FROM points WINDOW w AS (ORDER BY score DESC)
+)
+SELECT sum(width * heights / 2) AS auc FROM steps WHERE NOT isnan(width)"""
+
 DUPLICATE_TEXTS = f"""WITH {_CORPUS}, {_stop('extended')},
 cleaned AS (
     SELECT label, array_to_string({_clean_words('text')}, ' ') AS t FROM corpus, stop
@@ -355,4 +369,5 @@ BY_JOB = {
     "confusion_matrix": CONFUSION_MATRIX,
     "weighted_f1": WEIGHTED_F1,
     "roc_auc": ROC_AUC,
+    "pr_auc": PR_AUC,
 }

@@ -259,6 +259,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.roc_auc(lexicon_predictions(spark, data_dir))
 
 
+def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the precision-recall curve of the lexicon scores."""
+    return mt.pr_auc(lexicon_predictions(spark, data_dir))
+
+
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of the lexicon scores from a curve down-sampled to about 1,000 points."""
     return mt.roc_auc(lexicon_predictions(spark, data_dir), num_bins=1000)
@@ -282,3 +287,14 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon-scored reviews per (label, prediction) pair."""
     return mt.confusion_matrix(lexicon_predictions(spark, data_dir))
+
+
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of non-ASCII letters per review of any table and per movie: what English cleaning would lose."""
+    def latest(name: str) -> DataFrame:
+        newest = cp.latest_versions(read_table(spark, data_dir, name).select("review_id", "movie_id", "review", "loaded_at"))
+        return newest.select(F.lit(name).alias("origin"), "review_id", "movie_id", tx.strip_html("review").alias("text"))
+
+    texts = latest("reviews").unionByName(latest("unlabeled_reviews")).unionByName(latest("foreign_reviews"))
+    return ins.letter_mix(texts).select("origin", "review_id", "movie_id", "letters", "non_ascii_letters",
+                                        "non_ascii_share", "emptied", "movie_share")

@@ -64,6 +64,7 @@ STOP_WORDS = T.StructType(
 SCHEMAS = {
     "reviews": REVIEWS,
     "unlabeled_reviews": UNLABELED_REVIEWS,
+    "foreign_reviews": UNLABELED_REVIEWS,
     "review_updates": REVIEW_UPDATES,
     "movies": MOVIES,
     "stop_words": STOP_WORDS,

@@ -19,6 +19,9 @@ def scored(spark):
 
 def test_metric_golden_values(scored):
     assert mt.roc_auc(scored).first().auc == pytest.approx(0.766667, abs=1e-6)
+    assert mt.pr_auc(scored).first().auc == pytest.approx(0.683333, abs=1e-6)
+    assert mt.pr_auc(scored.where("label = 0")).first().auc is None
+    assert mt.pr_auc(scored.where("label = 1")).first().auc == pytest.approx(1)
     assert mt.weighted_f1(scored).first().weighted_f1 == pytest.approx(0.630952, abs=1e-6)
     assert mt.accuracy(scored).first().accuracy == pytest.approx(0.625)
     assert mt.error_rate(scored).first().error_rate == pytest.approx(0.375)
