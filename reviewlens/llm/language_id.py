@@ -138,19 +138,21 @@ SCALE = 50.0
 
 
 def train(examples: DataFrame, text: str = "text", language: str = "lang", per_language: int = 500) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts of each language (all where fewer).
+    """Fit on about ``per_language`` distinct texts of each language (all where fewer).
 
-    Texts are chosen by a hash of their content, after one count by language.
-    Rows without language or letters teach nothing; None if none remain.
+    Texts are chosen by a hash of their content, after one estimate of how many
+    each language has; copies of a text count once.  Rows without language or
+    letters teach nothing; None if none remain.
     """
     known = examples.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "lang is not null and text is not null")
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["n"] for row in known.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     slots = 1 << 20
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(slots, slots * per_language // n + 1))])
-    chosen = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(slots)) < share[F.col("lang")])
+    chosen = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(slots)) < share[F.col("lang")]).distinct()
     family = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, family_of(lang))])
     rows = staged(chosen.select("lang", family[F.col("lang")].alias("family"), _frequencies("text").alias("f"))
                   .where("f is not null").coalesce(2), "language_examples")
