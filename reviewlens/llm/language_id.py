@@ -155,7 +155,7 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", per_l
     chosen = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(slots)) < share[F.col("lang")]).distinct()
     family = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, family_of(lang))])
     rows = staged(chosen.select("lang", family[F.col("lang")].alias("family"), _frequencies("text").alias("f"))
-                  .where("f is not null").coalesce(2), "language_examples")
+                  .where("f is not null"), "language_examples").coalesce(2)
     languages = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
     if not languages:
         return None
