@@ -29,22 +29,25 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 #: Elements that such an implied end does not reach across.
 WALLS = frozenset("html body div article section main table ul ol dl blockquote".split())
-#: Class names, ids and roles of page furniture.
+#: Class names, ids and roles of page furniture.  Page wrappers have such names too, as in "has-sidebar".
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner\w*|sponsor\w*|promo\w*|popup|modal|cookies?|consent|gdpr|notices?"
     r"|comments?|disqus|respond|repl(?:y|ies)|sidebar\w*|side-?bar|widget\w*|nav\w*|menu\w*|breadcrumbs?|footer\w*"
     r"|site-?header|masthead|share|sharing|social|related|newsletter|subscribe|signup|login|pagination|pager"
     r"|contentinfo|complementary|search|skip)(?:$|[\s_-])", re.I)
+#: Names of reader comments, which may be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|body|wrap(?:per)?|content|\d+))?"
+                      r"|disqus\w*|respond|replies)(?:$|\s)", re.I)
 SIBLING_SHARE = 0.2
 #: White space, as HTML and readers see it.
 SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "items", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "name", "items", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None):
-        self.tag, self.parent, self.items = tag, parent, []
+    def __init__(self, tag: str, parent: _Element | None, name: str = ""):
+        self.tag, self.parent, self.name, self.items = tag, parent, name, []
         self.points, self.chars, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -68,15 +71,15 @@ class _Tree(HTMLParser):
             if tag in ("br", "hr"):
                 self.at.items.append("\n" if tag == "hr" else " ")
             return
-        named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        if tag in SKIPPED or (tag not in ("html", "body", "article", "main") and named and FURNITURE.search(named)):
+        if tag in SKIPPED:
             self.skipping.append(tag)
             return
         if tag in ENDS:
             self._close(ENDS[tag])
         elif tag in BLOCKS:
             self._close({"p"})
-        child = _Element(tag, self.at)
+        name = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
+        child = _Element(tag, self.at, name)
         self.at.items.append(child)
         self.at = child
 
@@ -146,6 +149,7 @@ def _measure(root: _Element) -> None:
         if isinstance(item, str):
             continue
         if entered:
+            item.points, item.chars, item.linked = 0.0, 0, 0
             links += item.tag == "a"
             continue
         links -= item.tag == "a"
@@ -165,17 +169,63 @@ def _measure(root: _Element) -> None:
                 item.parent.parent.points += points / 2
 
 
+def _drop_furniture(root: _Element) -> None:
+    """Take out the elements named like furniture that do not hold the page's content.
+
+    Such an element stays if it holds an article or main element with text
+    outside links, or more of such text than all that stays without it; beside
+    an article it takes three times as much, as a sidebar may outgrow a short
+    one.  The largest are decided first, and equal names together, as a page
+    may repeat its wrapper.  Reader comments do not stay for their size.
+    """
+    holders, above = {root}, set()
+    for item, entered in _walk(root):
+        if (entered and not isinstance(item, str) and item.tag in ("article", "main") and item.chars > item.linked
+                and not COMMENTS.search(item.name)):
+            while item not in holders:
+                holders.add(item)
+                item = item.parent
+                above.add(item)
+    plain, sizes, waiting = 0, {}, {}
+    opened = [(root, root in above)]  # with whether an article stands beside what is inside
+    while opened:
+        while opened:
+            element, beside = opened.pop()
+            plain += element.chars - element.linked
+            for item in element.items:
+                if isinstance(item, str):
+                    continue
+                # What is inside is counted when the element itself is opened.
+                size = item.chars - item.linked
+                plain -= size
+                if item in holders or item.tag in ("html", "body", "article", "main") or not FURNITURE.search(item.name):
+                    opened.append((item, item in above if item.tag in ("article", "main") else beside))
+                    continue
+                waiting.setdefault(item.name, []).append((item, beside))
+                if not COMMENTS.search(item.name):
+                    sizes[item.name] = sizes.get(item.name, 0) + (size / 3 if beside else size)
+        largest = max(sizes, key=sizes.get, default=None)
+        if largest is not None and sizes.pop(largest) > plain:
+            opened = waiting.pop(largest)
+    dropped = {element for elements in waiting.values() for element, _ in elements}
+    for parent in {element.parent for element in dropped}:
+        parent.items = [("\n" if item.tag in BLOCKS else "") if item in dropped else item for item in parent.items]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line feeds; empty if there is none.
 
     Character references are decoded.  Menus, headers, footers, sidebars,
     notices, adverts, forms, scripts, styles and reader comments are left out
-    by their tags, class names, ids and roles before anything is scored.
+    by their tags, class names, ids and roles before anything is scored, but
+    no element that holds the content is left out for its name.
     """
     tree = _Tree()
     tree.feed((html or "").replace("\0", ""))
     tree.close()
     _measure(tree.root)
+    _drop_furniture(tree.root)
+    _measure(tree.root)
     best = tree.root
     for item, entered in _walk(tree.root):
         if entered and not isinstance(item, str) and (item.score(), item.tag in ("article", "main")) > (

@@ -95,6 +95,14 @@ def test_vector_links(spark):
     ("<div class='sidebar'><p>Other, news, here.</p></div><div id=story><p>The story, told.</p><p>More.</p></div>"
      "<div id='comments'><p>Nice, really nice, post!</p></div><script>var a = '</p>';</script>", "The story, told.\nMore."),
     ("<article><p>Body.</p><div class='ad-box'>Buy</div><form><p>Mail</p></form></article>", "Body."),
+    # Wrappers named after furniture hold the content, real furniture beside or in them does not.
+    ("<div class='content has-sidebar'><article><p>The story, told.</p></article><div class='sidebar'>Other news of today</div>"
+     "</div>", "The story, told."),
+    ("<div class='no-sidebar'><div class='post social'><p>The story, told at length.</p></div><div class='widget'>Other</div>"
+     "</div><div id='comments'><article class='comment'><p>A comment that is far longer than the whole story.</p></article>"
+     "</div>", "The story, told at length."),
+    ("<div class='row no-sidebar'><p>First part, long enough.</p></div><div class='row no-sidebar'><p>Second, short.</p></div>",
+     "First part, long enough.\nSecond, short."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
