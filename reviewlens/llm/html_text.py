@@ -3,7 +3,7 @@
 Every paragraph gives points for its length and commas to the elements that
 hold it, fully to the nearest and by half to the next.  An element's points
 are discounted by the share of its text inside links.  The best element is
-taken as the article, with those siblings that score close to it.
+taken as the article; of what stands around it, only lists of links go.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ FURNITURE = re.compile(
 #: Names of reader comments, which may be longer than the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|body|wrap(?:per)?|content|\d+))?"
                       r"|disqus\w*|respond|replies)(?:$|\s)", re.I)
-SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Text around the article with a larger share in links is a list of links.
+LINKED_SHARE = 0.5
 #: White space, as HTML and readers see it.
 SPACE = re.compile(r"\s+")
 
@@ -127,18 +129,16 @@ def _walk(top: _Element) -> Iterator[tuple[_Element | str, bool]]:
             stack.append((item, 0))
 
 
-def _blocks(elements: list[_Element]) -> list[str]:
-    """The texts of blocks within ``elements``, white space made single, empty ones left out."""
+def _blocks(top: _Element) -> list[str]:
+    """The texts of blocks within ``top``, white space made single, empty ones left out."""
     blocks, now = [], []
-    for top in elements:
-        for item, _ in _walk(top):
-            if isinstance(item, str) and item != "\n":
-                now.append(item)
-            elif isinstance(item, str) or item.tag in BLOCKS:
-                blocks.append("".join(now))
-                now = []
-        blocks.append("".join(now))
-        now = []
+    for item, _ in _walk(top):
+        if isinstance(item, str) and item != "\n":
+            now.append(item)
+        elif isinstance(item, str) or item.tag in BLOCKS:
+            blocks.append("".join(now))
+            now = []
+    blocks.append("".join(now))
     return [text for block in blocks if (text := SPACE.sub(" ", block).strip())]
 
 
@@ -212,6 +212,30 @@ def _drop_furniture(root: _Element) -> None:
         parent.items = [("\n" if item.tag in BLOCKS else "") if item in dropped else item for item in parent.items]
 
 
+def _drop_link_lists(best: _Element) -> None:
+    """Take lists of links out of what stands around ``best``, at every level of the page.
+
+    Each block is judged alone, text and inline elements between blocks
+    together.  Headings stay, as titles often link to their own page.
+    """
+    while best.parent is not None:
+        kept, run = [], []
+        for item in [*best.parent.items, None]:
+            block = item is None or isinstance(item, _Element) and (item is best or item.tag in BLOCKS)
+            if not block:
+                run.append(item)
+                continue
+            chars = sum(len(x.strip()) if isinstance(x, str) else x.chars for x in run)
+            linked = sum(x.linked for x in run if isinstance(x, _Element))
+            kept += run if linked <= LINKED_SHARE * chars else ["\n"]
+            run = []
+            if item is not None:
+                stays = item is best or item.tag in HEADINGS or item.linked <= LINKED_SHARE * item.chars
+                kept.append(item if stays else "\n")
+        best.parent.items = kept
+        best = best.parent
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line feeds; empty if there is none.
 
@@ -235,13 +259,8 @@ def main_text(html: str | None) -> str:
     holder = best
     while holder is not None and holder.tag not in ("article", "main"):
         holder = holder.parent
-    best = holder or best
-    if best.parent is None:
-        return "\n".join(_blocks([best]))
-    enough = SIBLING_SHARE * best.score()
-    chosen = [item for item in best.parent.items if item is best or (
-        isinstance(item, _Element) and best.score() > 0 and item.score() >= enough)]
-    return "\n".join(_blocks(chosen))
+    _drop_link_lists(holder or best)
+    return "\n".join(_blocks(tree.root))
 
 
 def article_text(html: Column) -> Column:

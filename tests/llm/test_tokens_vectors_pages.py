@@ -103,6 +103,11 @@ def test_vector_links(spark):
      "</div>", "The story, told at length."),
     ("<div class='row no-sidebar'><p>First part, long enough.</p></div><div class='row no-sidebar'><p>Second, short.</p></div>",
      "First part, long enough.\nSecond, short."),
+    # Title, lead, bare text and short sections around the longest part stay, a list of links does not.
+    ("<div><h1><a href='/1'>Title</a></h1><p>Lead</p>Bare <a href='/2'>text</a> here<div><p>Body, one.</p><p>Body, two.</p>"
+     "</div><ul><li><a href='/3'>Other story</a></li></ul></div>", "Title\nLead\nBare text here\nBody, one.\nBody, two."),
+    ("<section><div><p>Short.</p></div></section><section><div>" + "<p>A long, long part.</p>" * 10 + "</div></section>",
+     "\n".join(["Short."] + ["A long, long part."] * 10)),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
