@@ -8,6 +8,8 @@ in labelled examples.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,20 +54,33 @@ def address_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_lift: float = 2.0,
-               min_confidence: float = 0.6, max_rules: int = 1000) -> DataFrame:
+               min_confidence: float = 0.6) -> DataFrame:
     """Rules ``antecedent, confidence`` for blocking, from ``tokens, blocked`` examples.
 
     FP-growth finds token combinations in at least ``min_support`` of the
     examples.  Kept are those that are blocked in at least ``min_confidence``
-    and at least ``min_lift`` times as often as all examples, the surest
-    ``max_rules`` of them.  Examples without label teach nothing.
+    and at least ``min_lift`` times as often as all examples, without those
+    that only add tokens to another.  Examples without label teach nothing.
     """
     baskets = labelled.where("blocked is not null").select(
         F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED_ITEM))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return (model.associationRules.where((F.get("consequent", F.lit(0)) == BLOCKED_ITEM) & (F.col("lift") >= min_lift))
-            .orderBy(F.desc("confidence"), F.desc("support"), F.size("antecedent"), "antecedent").limit(max_rules)
-            .select("antecedent", "confidence"))
+    return shortest_rules(model.associationRules.where(
+        (F.get("consequent", F.lit(0)) == BLOCKED_ITEM) & (F.col("lift") >= min_lift)).select("antecedent", "confidence"))
+
+
+def shortest_rules(rules: DataFrame) -> DataFrame:
+    """``rules`` without those whose antecedent contains another's: they fit no further address.
+
+    Goes by length, so that each step compares only with rules that stay.
+    """
+    rest, shortest = staged(rules, "url_rules"), []
+    while (length := rest.agg(F.min(F.size("antecedent"))).first()[0]) is not None:
+        shortest.append(rest.where(F.size("antecedent") == length))
+        longer = rest.where(F.size("antecedent") > length)
+        covered = blocked_tokens(longer.select(F.col("antecedent").alias("tokens")), shortest[-1])
+        rest = staged(longer.join(covered, longer.antecedent == covered.tokens, "left_anti"), "url_rules")
+    return reduce(DataFrame.unionByName, shortest, rest)
 
 
 def blocked_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:

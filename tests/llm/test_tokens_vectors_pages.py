@@ -127,3 +127,19 @@ def test_addresses(spark):
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("bets.example.com", "/en/5", None, "block"),
         7: ("news.example.com", "/en/6", None, "allow"), 8: ("a.net", "", None, "allow"), 9: ("notnet", "/x", None, "allow")}
     assert url_filter.judged(pages.limit(0), labelled.limit(0), rules).count() == 0
+
+
+def test_many_sure_rules_hide_no_other(spark):
+    # Made-up addresses: eleven tokens that always come together, and a host that is blocked nearly always.
+    urls = ([("http://a.b.c.d.e.f.g.h.i.j.k/", True)] * 60 + [("http://shady.example.com/", i > 4) for i in range(50)]
+            + [("http://news.example.com/", False)] * 200)
+    labelled = spark.createDataFrame(urls, "url string, blocked boolean")
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(
+        ["shady.example.com", "news.example.com", "k.org"])], "page_id long, url string")
+    assert {r.id: r.verdict for r in url_filter.judged(pages, labelled, []).collect()} == {0: "block", 1: "allow", 2: "block"}
+
+
+def test_shortest_rules_fit_the_same_addresses(spark):
+    sets = [["a", "b"], ["b", "a", "c"], ["c"], ["c", "d"], ["d", "e", "f"], ["b", "d", "e", "f"], ["a", "d"]]
+    rules = spark.createDataFrame([(x, 1.0) for x in sets], "antecedent array<string>, confidence double")
+    assert sorted(r.antecedent for r in url_filter.shortest_rules(rules).collect()) == [["a", "b"], ["a", "d"], ["c"], ["d", "e", "f"]]
