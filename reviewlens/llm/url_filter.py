@@ -45,12 +45,12 @@ def curated_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def address_tokens(host: Column, path: Column) -> Column:
     """Distinct words of host and path, marked by where they stand.
 
-    Tokens with digits are left out: numbers name single pages.
+    Numbers in the path are left out: they name single pages.
     """
-    words = lambda text, mark: F.transform(
-        F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: (w != "") & ~w.rlike(r"\p{N}")),
+    words = lambda text, mark, left_out: F.transform(
+        F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: ~w.rlike(left_out)),
         lambda w: F.concat(F.lit(mark), w))
-    return F.array_distinct(F.concat(words(host, "host:"), words(path, "path:")))
+    return F.array_distinct(F.concat(words(host, "host:", "^$"), words(path, "path:", r"^\p{N}*$")))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_lift: float = 2.0,
@@ -102,7 +102,7 @@ def judged(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str, st
     ``labelled`` has ``url, blocked``.  ``rule`` is the curated rule that
     decided; without one the mined rules decide, and what none of them fits
     is allowed.  Null addresses and such without ``://`` have no host or path
-    and are allowed.  Addresses that differ only in numbers are judged once.
+    and are allowed.  Addresses that differ only in numbers of the path are judged once.
     """
     tokens = address_tokens(host_of(F.col("url")), path_of(F.col("url")))
     mined = staged(mine_rules(labelled.select(tokens.alias("tokens"), "blocked"), **mining), "url_rules")

@@ -143,3 +143,12 @@ def test_shortest_rules_fit_the_same_addresses(spark):
     sets = [["a", "b"], ["b", "a", "c"], ["c"], ["c", "d"], ["d", "e", "f"], ["b", "d", "e", "f"], ["a", "d"]]
     rules = spark.createDataFrame([(x, 1.0) for x in sets], "antecedent array<string>, confidence double")
     assert sorted(r.antecedent for r in url_filter.shortest_rules(rules).collect()) == [["a", "b"], ["a", "d"], ["c"], ["d", "e", "f"]]
+
+
+def test_hosts_with_digits_can_be_blocked(spark):
+    # Made-up addresses.
+    labelled = spark.createDataFrame([(f"http://{'bet365' if i % 4 == 0 else 'news'}.example.com/{i}", i % 4 == 0)
+                                      for i in range(80)], "url string, blocked boolean")
+    pages = spark.createDataFrame([(0, "http://bet365.example.com/900"), (1, "http://news.example.com/900")],
+                                  "page_id long, url string")
+    assert {r.id: r.verdict for r in url_filter.judged(pages, labelled, []).collect()} == {0: "block", 1: "allow"}
