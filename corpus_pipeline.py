@@ -15,8 +15,13 @@ from reviewlens.llm.staging import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and such without a letter."""
+    """Drop documents without a language: null texts and such without a letter.
+
+    If no document is labelled there is no model to ask, and the letters alone decide.
+    """
     model = language_id.train(docs)
+    if model is None:
+        return docs.where(language_id.has_letter(F.col("text")))
     found = docs.withColumn("_language", language_id.identify(F.col("text"), model)["lang"])
     return found.where(F.col("_language") != language_id.UNDETERMINED).select(docs.columns)
 

@@ -18,7 +18,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
 from reviewlens.llm.staging import staged
 
@@ -72,6 +72,12 @@ def _frequencies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([trigram_frequencies(t) for t in texts], dtype=object)
 
 
+@F.pandas_udf(BooleanType())
+def has_letter(texts: pd.Series) -> pd.Series:
+    """Whether a text has a letter of any script; null has none."""
+    return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+
 @dataclass
 class Duels:
     """One-versus-one machines between classes: positive margins favour the first."""

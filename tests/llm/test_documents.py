@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewlens.llm import language_id, line_dedup, quality_rules, simhash_dedup, source_mix
@@ -160,3 +161,10 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         assert now.columns == docs.columns and now.count() > 0, name
     final = corpus_pipeline.STAGES[-1][1](spark, now, "").collect()
     assert len(final) == now.count() and all(len(r.ids) for r in final)
+
+
+def test_unlabelled_documents_pass(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
+    expected = [r for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")]
+    assert len(expected) > 100 and Counter(kept) == Counter(expected)
