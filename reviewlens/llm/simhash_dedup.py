@@ -76,6 +76,14 @@ def close_fingerprints(prints: DataFrame, max_bits: int, blocks: int) -> DataFra
             .select("a", "b").distinct())
 
 
+def _rooted(rows: DataFrame, max_bits: int, blocks: int) -> DataFrame:
+    """``fingerprint, least, root`` per distinct fingerprint: its smallest id, and its group."""
+    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    roots = component_roots(close_fingerprints(prints, max_bits, blocks))
+    return prints.join(roots, prints.fingerprint == roots.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, max_bits: int = 4, blocks: int = 7) -> DataFrame:
     """One row ``id, fingerprint, component`` per row of ``docs``.
@@ -89,10 +97,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = staged(docs.select(F.col(id_col).alias("id"),
                               fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = component_roots(close_fingerprints(prints, max_bits, blocks))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(rows, max_bits, blocks)
     named = rooted.groupBy("root").agg(F.min("least").alias("component"))
     classes = rooted.join(named, "root").select("fingerprint", "component")
     return rows.join(classes, "fingerprint").select("id", "fingerprint", "component")
@@ -100,11 +105,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 4, max_bits: int = 4, blocks: int = 7) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group.
+    """``docs`` with only one document of each near-duplicate group.
 
-    Exact repeats of a row's id and text go as well.  A row whose id is null
-    cannot be named as a group's member, so it goes only as an exact repeat.
+    The smallest id stays, a null id only if the group has no other.  Where
+    texts of a group share that id, one of them is chosen by its hashes, so
+    ids need not be unique.  Exact repeats of a row's id and text go as well.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits, blocks)
-    surplus = groups.where("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(surplus, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)
+    hashes = lambda text: (F.xxhash64(text), F.xxhash64(text, F.lit(1)))
+    first, second = hashes(F.col(text_col))
+    rows = staged(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"),
+                              first.alias("a"), second.alias("b")), "simhash")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "fingerprint", "a", "b")
+    best = rows.groupBy("fingerprint").agg(F.min(order).alias("best"))
+    kept = staged(_rooted(rows, max_bits, blocks).join(best, "fingerprint").groupBy("root").agg(F.min("best").alias("best"))
+                  .select("best.id", "best.a", "best.b"), "kept_documents")
+    first, second = hashes(docs[text_col])
+    same = docs[id_col].eqNullSafe(kept.id) & (first == kept.a) & (second == kept.b)
+    return docs.join(kept, same, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)

@@ -168,3 +168,15 @@ def test_unlabelled_documents_pass(spark, docs):
     kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
     expected = [r for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")]
     assert len(expected) > 100 and Counter(kept) == Counter(expected)
+
+
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(300)) for name in "abcd"}
+    near = lambda name: texts[name] + " more"
+    rows = [(1, texts["a"]), (2, near("a")), (2, texts["b"]), (3, texts["c"]), (3, near("c")), (None, texts["d"]),
+            (None, near("d")), (None, near("b")), (3, texts["c"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(simhash_dedup.near_duplicate_groups(docs.where(F.col("text").startswith(f"{name}0 "))).select(
+        "component").distinct().count() == 1 for name in texts)
+    kept = simhash_dedup.keep_one_per_group(docs).collect()
+    assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", 0)]
