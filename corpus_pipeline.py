@@ -44,7 +44,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document; ``ids`` decode to the normalised text."""
+    """Encode every document and decode it again: ``ids``, and the digest of the normalised text they stand for."""
     codec = word_bpe.corpus_encoder(docs, jobs.tokenizer_path())
     return word_bpe.encoded_rows(docs.select("doc_id", "source", "text"), codec)
 

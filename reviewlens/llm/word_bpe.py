@@ -10,6 +10,7 @@ pair by pair, as the tokenizer's rules say.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import mmap
@@ -26,7 +27,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from reviewlens.session import run_folder
 
@@ -325,9 +326,14 @@ def encoded(text: Column, codec: WordBpe) -> Column:
 
 
 def encoded_rows(rows: DataFrame, codec: WordBpe, text_col: str = "text") -> DataFrame:
-    """``rows`` with the text column replaced by ``ids``, a few texts in memory at a time."""
+    """``rows`` with the text column replaced by ``ids`` and ``decoded_sha256``, a few texts in memory at a time.
+
+    The digest is of the text that the ids decode to, so that a reader can
+    check what it decodes.
+    """
     kept = [c for c in rows.columns if c != text_col]
-    schema = StructType([*(rows.schema[c] for c in kept), StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([*(rows.schema[c] for c in kept), StructField("ids", ArrayType(IntegerType())),
+                         StructField("decoded_sha256", StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = codec.open()
@@ -335,7 +341,10 @@ def encoded_rows(rows: DataFrame, codec: WordBpe, text_col: str = "text") -> Dat
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [opened.encode(text.as_py()).astype(np.int32) for text in part.column(0)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(ids, pa.list_(pa.int32()))], [*kept, "ids"])
+                digests = [hashlib.sha256(opened.decode(x).encode()).hexdigest() for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                    [*kept, "ids", "decoded_sha256"])
 
     return rows.select(text_col, *kept).mapInArrow(encode, schema)
 

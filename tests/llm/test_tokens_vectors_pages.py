@@ -1,5 +1,6 @@
 """Token files, embeddings and web pages against the tokenizer library and brute force."""
 
+import hashlib
 import os
 import random
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reviewlens.llm import html_text, token_shards, url_filter, vector_dedup, word_bpe
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -32,6 +34,15 @@ def test_encoding_equals_the_library(spark):
         assert (row.ids, row.back) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_encoded_rows_tell_what_they_decode_to(spark):
+    library, texts = Tokenizer.from_file(TOKENIZER), odd_texts(300)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in corpus_pipeline.token_ids(spark, docs.withColumn("source", F.lit("x")), "").collect():
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        assert (row.ids, row.decoded_sha256) == (ids, hashlib.sha256(back.encode()).hexdigest())
+
+
 def test_lexicon_holds_exactly_its_words(tmp_path):
     rng = random.Random(2)
     words = {"".join(rng.choices("abcé", k=rng.randint(1, 7))): [rng.randrange(99) for _ in range(rng.randint(1, 4))]
