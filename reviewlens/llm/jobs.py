@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (html_text, language_id, line_dedup, quality_rules, simhash_dedup, source_mix,
-                            token_shards, url_filter, vector_dedup, word_bpe)
+from reviewlens.llm import (html_text, importance_sample, language_id, line_dedup, quality_rules, simhash_dedup,
+                            source_mix, token_counts, token_shards, url_filter, vector_clusters, vector_dedup, word_bpe)
+from reviewlens.llm.staging import staged
 
 #: Curated rules for web addresses: verdict, host (with subdomains), start of the path.
 ADDRESS_RULES = [
@@ -29,11 +30,16 @@ ADDRESS_RULES = [
 SOURCE_WEIGHTS = [3, 1, 2]
 #: Ends each document in token shards.
 END_OF_DOCUMENT = 1
+#: Most tokens that fit a model's window.
+CONTEXT_TOKENS = 1024
+#: Components of the embeddings, and the steps into which 1.0 is divided to cluster them.
+DIMENSIONS = 64
+STEPS = 64
 
 
-def tokenizer_path() -> str:
-    """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names; the word-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,3 +139,31 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     found = vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the embeddings around 16 centroids, and measure how tight the clusters are."""
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * STEPS)))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", steps.alias("steps"))
+    found, centroids = vector_clusters.clustered(vectors, DIMENSIONS, id_col="vec_id", vector_col="steps")
+    found = staged(found, "vector_clusters")
+    digests = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+               for i, centroid in enumerate(centroids.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row for each cluster
+    per_cluster = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.join(F.broadcast(per_cluster), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's window."""
+    counted = token_counts.counted_documents(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                             CONTEXT_TOKENS)
+    return counted.withColumnRenamed("id", "doc_id")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the documents that resemble the benchmark texts: every document's weight and score, and its rank if drawn."""
+    ranked = importance_sample.ranked_by_importance(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return ranked.withColumnRenamed("id", "doc_id")
