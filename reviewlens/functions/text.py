@@ -1,9 +1,8 @@
 """Text cleaning as Column -> Column functions.
 
 Everything here compiles to built-in Spark SQL expressions (regular
-expressions, ``split``, higher-order array functions, and one JVM call for
-HTML entity decoding), so cleaning runs inside the executors' JVM with no
-Python worker in the path.
+expressions, ``split``, maps and higher-order array functions), so cleaning
+runs inside the executors' JVM with no Python worker in the path.
 
 Pipeline of the clean-word family:
     strip_html -> letters_only -> split_words -> remove_words
@@ -14,6 +13,7 @@ The raw-token family follows Spark ML's ``Tokenizer``:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,25 +27,14 @@ HTML_MARKUP = (
     r"(?is)<(?:!--.*?-->|script\b.*?</script\s*>|style\b.*?</style\s*>|[a-z/!][^>]*>)"
 )
 
-# Named references that HTML5 defines but the HTML 4 table of
-# StringEscapeUtils.unescapeHtml4 lacks, mapped to equivalent HTML 4 forms:
-# &apos; and the upper-case legacy spellings of amp, lt, gt, quot, copy, reg.
-HTML5_ONLY_ENTITIES = {
-    "&apos;": "&#39;",
-    "&AMP;": "&amp;",
-    "&LT;": "&lt;",
-    "&GT;": "&gt;",
-    "&QUOT;": "&quot;",
-    "&COPY;": "&copy;",
-    "&REG;": "&reg;",
-}
-
-# The '&' of numeric references beyond the last code point, which stand for
-# no character and must stay text.
-OUT_OF_RANGE_REFERENCE = (
-    r"&(?=#(?:0*(?:111411[2-9]|11141[2-9]\d|1114[2-9]\d\d|111[5-9]\d{3}|11[2-9]\d{4}|1[2-9]\d{5}|[2-9]\d{6}"
-    r"|[1-9]\d{7,})|[xX]0*(?:1[1-9a-fA-F][0-9a-fA-F]{4}|[2-9a-fA-F][0-9a-fA-F]{5}|[1-9a-fA-F][0-9a-fA-F]{6,})))"
-)
+# Names of the HTML standard that end in ';', with the characters they stand
+# for.  Short names come first: they are the common ones, and a lookup goes
+# through the map in order.
+HTML_NAMES = {name[:-1]: characters for name, characters in sorted(html5.items(), key=lambda item: len(item[0]))
+              if name.endswith(";")}
+LONGEST_HTML_NAME = max(map(len, HTML_NAMES))
+# Separators that occur in no name and in no character a name stands for.
+PAIR_END, NAME_END = "\x01", "\x02"
 
 # Java's \s class, the separator set of Spark ML's Tokenizer.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
@@ -59,22 +48,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _character(number: Column) -> Column:
+    """The character with a code point; null for surrogates and beyond the last one."""
+    exists = number.between(0, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    return F.when(exists, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+
+
+def _reference(name: Column) -> Column:
+    """What a reference stands for, given the text between '&' and ';'; null if nothing."""
+    names = F.str_to_map(F.lit(PAIR_END.join(n + NAME_END + c for n, c in HTML_NAMES.items())),
+                         F.lit(PAIR_END), F.lit(NAME_END))
+    decimal, hexadecimal = (F.regexp_extract(name, pattern, 1) for pattern in
+                            (r"^#0*([0-9]{1,7})$", r"^#[xX]0*([0-9a-fA-F]{1,6})$"))
+    return (F.when(~name.startswith("#"), F.when(F.length(name) <= LONGEST_HTML_NAME, F.try_element_at(names, name)))
+            .when(decimal != "", _character(decimal.cast("long")))
+            .when(hexadecimal != "", _character(F.conv(hexadecimal, 16, 10).cast("long"))))
+
+
 def decode_entities(c: Column | str) -> Column:
-    """Decode named, decimal and hex HTML character references once.
+    """Decode HTML character references that end in ';' once: decimal, hexadecimal and every standard name.
 
-    Unknown references stay as they are.  Decoding runs in the JVM through
-    Apache Commons Text, which ships with Spark; rows without '&' skip it.
+    Unknown names, and numbers of no character, stay as they are.  A reference
+    holds no '&', so the text is cut there and each part decodes its own start.
     """
     c = _col(c)
-    fixed = F.regexp_replace(c, F.lit(OUT_OF_RANGE_REFERENCE), F.lit("&amp;"))
-    for name, html4 in HTML5_ONLY_ENTITIES.items():
-        fixed = F.replace(fixed, F.lit(name), F.lit(html4))
-    decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), fixed
-    )
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        F.instr(c, "&") > 0, decoded
-    ).otherwise(c)
+    parts = F.split(c, "&")
+    decoded = F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.coalesce(
+        F.when(F.instr(part, ";") > 0, F.concat(_reference(F.substring_index(part, ";", 1)),
+                                                F.substr(part, F.instr(part, ";") + 1))),
+        F.concat(F.lit("&"), part)))
+    return F.when(F.instr(c, "&") > 0, F.concat(parts[0], F.array_join(decoded, ""))).otherwise(c)
 
 
 def strip_html(c: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Text cleaning functions on hand-made rows, including odd ones."""
 
 import time
+from html.entities import html5
 
 import pytest
 from hypothesis import given, settings
@@ -35,6 +36,23 @@ def test_strip_html(spark, raw, expected):
     assert one(spark, tx.strip_html("t"), raw) == expected
 
 
+def test_every_standard_name_is_decoded_in_its_exact_case(spark):
+    names = sorted(name for name in html5 if name.endswith(";"))
+    rows = spark.createDataFrame([(name, f"a&{name}b&amp;{name}") for name in names], "name string, t string")
+    for row in rows.select("name", tx.decode_entities("t").alias("out")).collect():
+        assert row.out == f"a{html5[row.name]}b&{row.name}"
+
+
+def test_numbers_of_no_character_stay_text(spark):
+    texts = ["&#xD800;", "&#xdfff;", "&#55296;", "&#1114112;x", "&#x110000;", "&#99999999999;", "&#;", "&#x;", "&#12a;",
+             "&;", "&", "&&;", "& amp;", "&amp", "&lt &gt", "&" + "a" * 99 + ";"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.out for r in rows.select(tx.decode_entities("t").alias("out")).collect()] == texts
+    known = {"&#xD7FF;": "\ud7ff", "&#57344;": "\ue000", "&#x1F600;&#0000065;": "😀A", "&&amp;": "&&", "x&lt;": "x<"}
+    rows = spark.createDataFrame([(t,) for t in known], "t string")
+    assert [r.out for r in rows.select(tx.decode_entities("t").alias("out")).collect()] == list(known.values())
+
+
 def test_letters_only_keeps_length_and_is_idempotent(spark):
     out = one(spark, tx.letters_only("t"), "café 10/10")
     assert out == "caf" + " " * 7
