@@ -5,16 +5,19 @@ its tokenizer, can be saved, loaded by a scoring job and applied to a stream.
 Tokenization is ``ReviewTokens``, a transformer built from the Column
 functions in ``reviewlens.functions.text`` (JVM expressions, no Python UDF).
 
-Long-form outputs (one row per review and non-zero bucket) are produced from
-the vectors: the vector is densified per row and exploded, which is linear in
-the configured width, and only non-zero entries are kept.
+Long-form outputs (one row per review and non-zero bucket) come from the
+entries that a sparse vector holds; empty buckets are never made.
+
+Word2Vec models have a fixed most number of rows.  The most frequent tokens
+have a row each; the others are hashed to rows that they share, so every token
+has a vector and no vocabulary is too large.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, IDF, Word2Vec
+from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -23,10 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
+from reviewlens.session import run_folder
 
-# A Word2Vec model holds vocabulary x width floats on the driver and in every
-# task (twice while training).  Fitting is refused beyond this estimate.
-WORD2VEC_MAX_MODEL_BYTES = 4 * 1024**3
+# A Word2Vec model holds rows x width floats on the driver and in every task
+# (twice while training), so its rows are limited: 2 GiB at width 700.
+WORD2VEC_ROWS = 400_000
+#: Share of the rows that belong to one token each.
+OWN_ROWS = 0.75
 
 
 class ReviewTokens(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
@@ -64,6 +70,26 @@ class ReviewTokens(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         return dataset.withColumn(self.getOutputCol(), tokens)
 
 
+class SharedRows(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces the tokens that are also in the column ``rare`` by the name of the row they share.
+
+    The name starts with a line feed, which no token holds.
+    """
+
+    rows = Param(Params._dummy(), "rows", "number of shared rows", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, rows=1):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows = self.getOrDefault(self.rows)
+        name = lambda token: F.concat(F.lit("\n"), F.pmod(F.xxhash64(token), F.lit(rows)).cast("string"))
+        shared = F.transform("tokens", lambda t: F.when(F.array_contains("rare", t), name(t)).otherwise(t))
+        return dataset.withColumn("tokens", F.when(F.size("rare") > 0, shared).otherwise(F.col("tokens"))).drop("rare")
+
+
 def tfidf_pipeline(width: int, stop_words: list[str] | None = None, text_col: str = "text",
                    output_col: str = "features") -> Pipeline:
     """Tokens -> hashed term counts (MurmurHash3, seed 42) -> IDF weights.
@@ -78,22 +104,6 @@ def tfidf_pipeline(width: int, stop_words: list[str] | None = None, text_col: st
     ])
 
 
-def word2vec_pipeline(width: int, stop_words: list[str] | None = None, seed: int = 42,
-                      num_partitions: int = 1, text_col: str = "text",
-                      output_col: str = "features", min_count: int = 0, passes: int = 1) -> Pipeline:
-    """Tokens -> skip-gram Word2Vec; the document vector is the token mean.
-
-    Tokens without a vector add zeros but count in the mean; no tokens give
-    a zero vector.  ``num_partitions`` trains on that many partitions in
-    parallel (the model is averaged after each iteration).
-    """
-    return Pipeline(stages=[
-        ReviewTokens(inputCol=text_col, outputCol="tokens", mode="raw", stopWords=stop_words or []),
-        Word2Vec(inputCol="tokens", outputCol=output_col, vectorSize=width, minCount=min_count,
-                 windowSize=5, maxIter=passes, seed=seed, numPartitions=num_partitions),
-    ])
-
-
 # Word2Vec trains each partition on its shard and averages the shards' word
 # vectors after every iteration; small shards learn little, one huge shard is
 # slow.  One training partition per this many tokens, whatever the cluster
@@ -102,41 +112,64 @@ def word2vec_pipeline(width: int, stop_words: list[str] | None = None, seed: int
 WORD2VEC_TOKENS_PER_PARTITION = 250_000
 
 
-def word2vec_plan(docs: DataFrame, width: int, tokens_col: str = "tokens",
-                  max_bytes: int = WORD2VEC_MAX_MODEL_BYTES) -> tuple[int, int]:
-    """(estimated vocabulary, training partitions); refuses a model too large to hold.
+def frequent_tokens(docs: DataFrame, most: int, tokens_col: str = "tokens") -> list[str]:
+    """The tokens that occur more often than a limit, chosen so that there are at most ``most``.
 
-    One pass counts tokens and estimates distinct ones with HyperLogLog.
+    Counts are graded in steps of a sixteenth of a doubling; a few hundred
+    grades tell the limit, so only tokens above it reach the driver.
     """
-    stats = docs.select(F.explode(tokens_col).alias("t")).agg(
-        F.approx_count_distinct("t", 0.02).alias("vocab"), F.count(F.lit(1)).alias("tokens")
-    ).first()
-    vocab, tokens = stats.vocab or 0, stats.tokens or 0
-    need = 2 * vocab * width * 4
-    if need > max_bytes:
-        raise ValueError(
-            f"Word2Vec model of about {vocab} words x {width} needs ~{need >> 20} MiB; "
-            "raise min_count or lower the width"
-        )
-    return vocab, max(1, -(-tokens // WORD2VEC_TOKENS_PER_PARTITION))
+    spark = docs.sparkSession
+    folder = run_folder(spark, "token_counts")
+    counts = docs.select(F.explode(tokens_col).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counts.withColumn("grade", F.floor(16 * F.log2("n")).cast("int")).write.parquet(folder)
+    counts, above, limit = spark.read.parquet(folder), 0, None
+    for row in counts.groupBy("grade").count().orderBy(F.desc("grade")).collect():
+        above += row["count"]
+        if above > most:
+            break
+        limit = row.grade
+    return [] if limit is None else [r.token for r in counts.where(F.col("grade") >= limit).select("token").collect()]
 
 
 def fit_word2vec(docs: DataFrame, width: int, stop_words: list[str] | None, seed: int = 42,
-                 num_partitions: int | None = None, min_count: int = 0, passes: int = 1) -> PipelineModel:
-    """Fit the Word2Vec pipeline after checking the model size."""
-    tokens = ReviewTokens(inputCol="text", outputCol="tokens", stopWords=stop_words or [])
-    _, parts = word2vec_plan(tokens.transform(docs), width)
-    return word2vec_pipeline(width, stop_words, seed, num_partitions or parts,
-                             min_count=min_count, passes=passes).fit(docs)
+                 num_partitions: int | None = None, min_count: int = 0, passes: int = 1,
+                 max_rows: int = WORD2VEC_ROWS) -> PipelineModel:
+    """Tokens -> skip-gram Word2Vec; the document vector is the token mean.
+
+    Tokens of ``docs`` beyond the most frequent share hashed rows, so the model
+    has at most ``max_rows``.  Tokens without a vector add zeros but count in
+    the mean; no tokens give a zero vector.  ``num_partitions`` partitions train
+    in parallel (the model is averaged after each iteration).
+    """
+    tokenizer = ReviewTokens(inputCol="text", outputCol="tokens", stopWords=stop_words or [])
+    tokens = tokenizer.transform(docs)
+    size = tokens.select(F.explode("tokens").alias("t")).agg(
+        F.approx_count_distinct("t", 0.02).alias("vocabulary"), F.count(F.lit(1)).alias("tokens")).first()
+    stages = [tokenizer]
+    own = int(max_rows * OWN_ROWS)
+    # Within ten standard errors of the limit, or beyond: tokens are counted.
+    if size.vocabulary * 1.2 > own:
+        frequent = frequent_tokens(tokens, own)
+        stages += [StopWordsRemover(inputCol="tokens", outputCol="rare", stopWords=frequent, caseSensitive=True),
+                   SharedRows(rows=max_rows - own)]
+    parts = num_partitions or max(1, -(-size.tokens // WORD2VEC_TOKENS_PER_PARTITION))
+    return Pipeline(stages=[*stages, Word2Vec(
+        inputCol="tokens", outputCol="features", vectorSize=width, minCount=min_count, windowSize=5, maxIter=passes,
+        seed=seed, numPartitions=parts)]).fit(docs)
 
 
 def nonzero_entries(df: DataFrame, key: str, vector_col: str, index_name: str,
                     value_name: str) -> DataFrame:
-    """Explode a vector column to ``key, index, value`` rows with value != 0."""
-    exploded = df.select(key, F.posexplode(vector_to_array(F.col(vector_col))).alias(index_name, value_name))
-    return exploded.where(F.col(value_name) != 0).select(
-        key, F.col(index_name).cast("int").alias(index_name), value_name
-    )
+    """``key, index, value`` of each entry that a column of sparse vectors holds.
+
+    Spark SQL has no function for a vector's entries, but its JSON form lists them.
+    """
+    stored = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
+                         "v struct<indices: array<int>, values: array<double>>")["v"]
+    entries = df.select(key, stored.alias("v")).select(
+        key, F.explode(F.arrays_zip(F.col("v.indices").alias("i"), F.col("v.values").alias("x"))).alias("e"))
+    return entries.select(key, F.col("e.i").alias(index_name), F.col("e.x").alias(value_name)).where(
+        F.col(value_name) != 0)
 
 
 def hashed_counts(docs: DataFrame, width: int, stop_words: list[str] | None,
@@ -178,7 +211,23 @@ def tfidf_entries(counts: DataFrame, idf: DataFrame, key: str = "review_id") ->
     )
 
 
-def word_vector_table(model: PipelineModel) -> DataFrame:
-    """``word, vector`` (array<double>) of a fitted Word2Vec pipeline."""
-    w2v = model.stages[-1]
-    return w2v.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def word_vectors(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """``word, features`` for every token of ``docs`` that has a vector in a fitted Word2Vec pipeline.
+
+    Tokens that share a row have the same vector.
+    """
+    tokenizer, *sharing, word2vec = [s for s in model.stages if isinstance(s, (
+        ReviewTokens, StopWordsRemover, SharedRows, Word2VecModel))]
+    vectors = word2vec.getVectors().select(F.col("word").alias("row"), F.col("vector").alias("features"))
+    if not sharing:
+        return vectors.withColumnRenamed("row", "word")
+    words = tokenizer.transform(docs).select(F.explode("tokens").alias("word")).distinct()
+    named = words.withColumn("tokens", F.array("word"))
+    for stage in sharing:
+        named = stage.transform(named)
+    return named.select("word", F.col("tokens")[0].alias("row")).join(vectors, "row").select("word", "features")
+
+
+def word_vector_table(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """``word, vector`` (array<double>) of every token of ``docs``."""
+    return word_vectors(model, docs).select("word", vector_to_array("features").alias("vector"))

@@ -319,7 +319,10 @@ def _tfidf(spark: SparkSession, data_dir: str, width: int, stop_list: str | None
     """Per review and non-zero bucket: count x IDF at the given width and stop list."""
     stop = read_stop_words(spark, data_dir, stop_list) if stop_list else []
     docs = load_corpus(spark, data_dir)
-    counts = ft.hashed_counts(docs, width, stop)
+    # Written once: the weights need all counts before any entry can be weighted.
+    folder = run_folder(spark, "hashed_counts")
+    ft.hashed_counts(docs, width, stop).write.parquet(folder)
+    counts = spark.read.parquet(folder)
     return ft.tfidf_entries(counts, ft.idf_table(counts, docs.count(), width))
 
 
@@ -349,7 +352,7 @@ def corpus_word2vec(spark: SparkSession, data_dir: str, width: int = 700) -> Pip
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 700-wide Word2Vec vector of every token of the corpus."""
-    return ft.word_vector_table(corpus_word2vec(spark, data_dir))
+    return ft.word_vector_table(corpus_word2vec(spark, data_dir), load_corpus(spark, data_dir))
 
 
 def word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,12 +365,30 @@ def word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cross-validation ----------------------------------------------------------------
 
-def fold_frames(spark: SparkSession, data_dir: str, feats: Features, fold: int, fitted: PipelineModel | None = None):
-    """(fit rows, held rows), cached, with features fitted on the fit rows unless ``fitted`` is given."""
+FoldTask = Callable[[int, DataFrame, DataFrame], tuple]
+
+
+def over_folds(spark: SparkSession, data_dir: str, feats: Features, tasks: list[FoldTask], parallelism: int,
+               fitted: PipelineModel | None = None) -> list[tuple]:
+    """Run every ``task(fold, fit_rows, held_rows)`` on every fold of the training split.
+
+    One copy of the featurised training rows is cached at a time, and folds are
+    filters of it.  With ``fitted`` features all folds share the copy and all
+    tasks run side by side; otherwise features are fitted on the fit rows of
+    each fold in turn, and its tasks run side by side.
+    """
     train = labelled_corpus(spark, data_dir).where("is_train")
-    fit_rows, held_rows = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
-    fm = fitted or feats.fit(fit_rows, feats.stop_words(spark, data_dir))
-    return featurise(fm, fit_rows), featurise(fm, held_rows)
+    rows = []
+    for folds in [range(FOLDS)] if fitted else [[fold] for fold in range(FOLDS)]:
+        model = fitted or feats.fit(train.where(F.col("fold") != folds[0]), feats.stop_words(spark, data_dir))
+        cached = featurise(model, train, "fold")
+        try:
+            rows += _run_parallel(
+                [lambda f=f, task=task: task(f, cached.where(F.col("fold") != f), cached.where(F.col("fold") == f))
+                 for f in folds for task in tasks], parallelism)
+        finally:
+            cached.unpersist()
+    return rows
 
 
 def grid_points() -> list[tuple[int, int, int]]:
@@ -375,40 +396,19 @@ def grid_points() -> list[tuple[int, int, int]]:
     return list(product(GRID_DEPTHS, GRID_BINS, GRID_TREES))
 
 
-def fold_sets(spark: SparkSession, data_dir: str, feats: Features,
-              fitted: PipelineModel | None = None) -> list[tuple[DataFrame, DataFrame]]:
-    """``fold_frames`` of every fold."""
-    return [fold_frames(spark, data_dir, feats, fold, fitted) for fold in range(FOLDS)]
-
-
-def release(frames) -> None:
-    """Unpersist every cached frame of a list of fold pairs."""
-    for pair in frames:
-        for df in pair:
-            df.unpersist()
-
-
 def forest_grid_scores(spark: SparkSession, data_dir: str, feats: Features,
                        parallelism: int | None = None, fitted: PipelineModel | None = None) -> DataFrame:
-    """Held-fold AUC of every forest grid point in every fold: 18 x 5 fits, kept as a table.
+    """Held-fold AUC of every forest grid point in every fold: 18 x 5 fits, kept as a table."""
+    def task(point: tuple[int, int, int]) -> FoldTask:
+        depth, bins, trees = point
 
-    Fold features are prepared first; the 90 independent fits then run as
-    concurrent Spark jobs from a few driver threads.
-    """
-    folds = fold_sets(spark, data_dir, feats, fitted)
-    parallelism = parallelism or spark.sparkContext.defaultParallelism
-    try:
-        def task(fold, point):
-            depth, bins, trees = point
-            fit_rows, held_rows = folds[fold]
+        def score(fold: int, fit_rows: DataFrame, held_rows: DataFrame) -> tuple:
             model = md.random_forest(num_trees=trees, max_depth=depth, max_bins=bins).fit(fit_rows)
-            auc = mt.roc_auc_value(scored(model, held_rows, "forest"), "label", "score")
-            return (depth, bins, trees, fold, auc)
-        rows = _run_parallel(
-            [lambda f=f, p=p: task(f, p) for f in range(FOLDS) for p in grid_points()], parallelism
-        )
-    finally:
-        release(folds)
+            return depth, bins, trees, fold, mt.roc_auc_value(scored(model, held_rows, "forest"), "label", "score")
+        return score
+
+    rows = over_folds(spark, data_dir, feats, [task(point) for point in grid_points()],
+                      parallelism or spark.sparkContext.defaultParallelism, fitted)
     folder = run_folder(spark, "forest_fold_scores")
     _rows(spark, rows, "max_depth int, max_bins int, num_trees int, fold int, auc double").write.parquet(folder)
     return spark.read.parquet(folder)
@@ -455,18 +455,14 @@ def cross_validated(spark: SparkSession, data_dir: str, feats: Features, name: s
     """5-fold scores of any classifier: per fold n_fit, n_held, AUC and weighted F1.
 
     Features are fitted inside each fold on its fit rows unless ``fitted`` is
-    given; the five fits run as concurrent Spark jobs.
+    given; then the five fits run as concurrent Spark jobs.
     """
-    folds = fold_sets(spark, data_dir, feats, fitted)
-    try:
-        def task(fold):
-            fit_rows, held_rows = folds[fold]
-            model = estimator(name, feats.width, **params).fit(fit_rows)
-            res = summary(scored(model, held_rows, name))
-            return (fold, fit_rows.count(), held_rows.count(), res["auc"], res["weighted_f1"])
-        rows = _run_parallel([lambda f=f: task(f) for f in range(FOLDS)], parallelism)
-    finally:
-        release(folds)
+    def score(fold: int, fit_rows: DataFrame, held_rows: DataFrame) -> tuple:
+        model = estimator(name, feats.width, **params).fit(fit_rows)
+        res = summary(scored(model, held_rows, name))
+        return fold, fit_rows.count(), held_rows.count(), res["auc"], res["weighted_f1"]
+
+    rows = over_folds(spark, data_dir, feats, [score], parallelism, fitted)
     return _rows(spark, rows, "fold int, n_fit bigint, n_held bigint, auc double, weighted_f1 double")
 
 
@@ -529,17 +525,13 @@ def model_comparison_cv(spark: SparkSession, data_dir: str, parallelism: int | N
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     rows = []
     for feats in COMPARED_FEATURES:
-        folds = fold_sets(spark, data_dir, feats)
-        try:
-            def task(name, fold, feats=feats, folds=folds):
-                fit_rows, held_rows = folds[fold]
+        def task(name: str, feats: Features = feats) -> FoldTask:
+            def score(fold: int, fit_rows: DataFrame, held_rows: DataFrame) -> tuple:
                 res = _fit_and_summarise(name, feats, fit_rows, held_rows)
-                return (name, _family(feats), fold, res["n"], res["auc"], res["weighted_f1"])
-            rows.extend(_run_parallel(
-                [lambda n=n, f=f: task(n, f) for n in COMPARED_MODELS for f in range(FOLDS)], parallelism
-            ))
-        finally:
-            release(folds)
+                return name, _family(feats), fold, res["n"], res["auc"], res["weighted_f1"]
+            return score
+
+        rows += over_folds(spark, data_dir, feats, [task(name) for name in COMPARED_MODELS], parallelism)
     out = _rows(spark, rows, "model string, features string, fold int, n_held bigint, auc double, "
                              "weighted_f1 double")
     folder = run_folder(spark, "model_comparison_cv")

@@ -17,6 +17,7 @@ from reviewlens.operators import corpus as cp
 from reviewlens.operators import insights as ins
 from reviewlens.operators import metrics as mt
 from reviewlens.operators import vocabulary as voc
+from reviewlens.operators.sketches import heavy_hitters
 from reviewlens.plans import ingest as ing
 from reviewlens.session import run_folder
 from reviewlens.sources.tables import read_stop_words, read_table
@@ -176,6 +177,11 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return voc.approx_top_terms(clean_corpus(spark, data_dir, STANDARD), k=100)
 
 
+def approx_top_terms_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean words that make up at least a thousandth of the corpus, with bounds of their counts."""
+    return heavy_hitters(clean_corpus(spark, data_dir, STANDARD))
+
+
 # -- labels, splits, descriptive reports ---------------------------------------
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,14 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_TSV,
     return _empty_as_null(good, schema), bad
 
 
+def load_tsv(spark: SparkSession, path: str, bad_records: str, schema: T.StructType = REVIEW_TSV,
+             quoted: bool = True) -> DataFrame:
+    """The typed rows of tab-separated files; lines that don't fit are written to the new folder ``bad_records``."""
+    good, bad = read_tsv(spark, path, schema, quoted)
+    bad.write.mode("errorifexists").parquet(bad_records)
+    return good
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write tab-separated text with a header; never overwrites.
 
@@ -123,8 +131,11 @@ def write_feature_csv(df: DataFrame, features_col: str, width: int, label_col: s
                       path: str) -> None:
     """Write a count matrix: integer columns ``0..width-1``, then the label.
 
-    The sparse vector is densified only here, in the sink, one row at a time.
+    The sparse vector is densified only here, in the sink, and a line is made of
+    it as one array: a thousand columns would cost as many expressions a row.
+    A separator that no line holds keeps the writer from quoting the commas.
     """
-    dense = df.select(vector_to_array(F.col(features_col)).cast("array<int>").alias("_dense"), F.col(label_col))
-    cols = [F.get("_dense", F.lit(i)).alias(str(i)) for i in range(width)]
-    dense.select(*cols, F.col(label_col)).write.mode("errorifexists").option("header", True).csv(path)
+    counts = F.array_join(vector_to_array(F.col(features_col)).cast("array<int>").cast("array<string>"), ",")
+    header = ",".join([*map(str, range(width)), label_col])
+    line = F.concat(counts, F.lit("," if width else ""), F.coalesce(F.col(label_col).cast("string"), F.lit("")))
+    df.select(line.alias(header)).write.mode("errorifexists").option("header", True).option("sep", "\x01").csv(path)

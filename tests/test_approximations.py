@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sketches import heavy_hitters
 from reviewlens.plans import reports
 
 
@@ -52,3 +53,34 @@ def test_top_terms_counts_and_coverage(spark, data_dir):
     for term, c in exact.items():
         if c > hundredth + 0.002 * n:
             assert term in got
+
+
+@pytest.mark.parametrize("parts", [1, 7, 40])
+@pytest.mark.parametrize("slack", [0.0001, 0.01])
+def test_heavy_hitters_keep_their_bounds_however_the_corpus_is_divided(spark, data_dir, parts, slack):
+    docs = reports.clean_corpus(spark, data_dir, reports.STANDARD).select("tokens").repartition(parts)
+    exact = {r.t: r.n for r in docs.select(F.explode("tokens").alias("t")).groupBy("t").agg(F.count("*").alias("n")).collect()}
+    check_heavy_hitters(exact, heavy_hitters(docs, 10 * slack, slack), 10 * slack, slack)
+
+
+def check_heavy_hitters(exact, found, share, slack):
+    total = sum(exact.values())
+    rows = {r.term: r for r in found.collect()}
+    for term, row in rows.items():
+        assert row.min_count <= exact[term] <= row.max_count
+        assert row.max_count - row.min_count <= slack * total
+        assert exact[term] >= (share - slack) * total
+    assert {term for term, n in exact.items() if n >= share * total} <= set(rows)
+    assert len(rows) == found.count()
+
+
+def test_heavy_hitters_of_a_flood_of_rare_terms(spark):
+    # Made-up tokens: 60,000 terms that occur once between repeats of a few; 100 counters must do.
+    docs = spark.range(0, 600, 1, 6).select(F.flatten(F.array(
+        F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(F.lit("rare"), F.col("id") * 100 + i)),
+        F.array_repeat(F.lit("often"), 20), F.array_repeat(F.lit("seldom"), 1),
+        F.array(F.lit(None).cast("string")))).alias("tokens"))
+    exact = {f"rare{i}": 1 for i in range(60_000)} | {"often": 12_000, "seldom": 600}
+    check_heavy_hitters(exact, heavy_hitters(docs, 0.05, 0.01), 0.05, 0.01)
+    assert heavy_hitters(docs.limit(0)).count() == 0
+    assert heavy_hitters(spark.createDataFrame([([],), (None,)], "tokens array<string>")).count() == 0

@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features as ft
 from reviewlens.operators import models as md
 from reviewlens.plans import learning
+from reviewlens.session import run_folder
 
 POS = ["superb", "moving", "delight", "masterful", "charming", "gripping"]
 NEG = ["dreadful", "tedious", "clumsy", "hollow", "grating", "lifeless"]
@@ -53,7 +56,7 @@ def test_idf_table_matches_spark_idf(spark):
 
 def test_document_vector_is_token_mean(spark, separable):
     model = ft.fit_word2vec(separable, 8, ["movie"], seed=1)
-    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(model).collect()}
+    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(model, separable).collect()}
     assert "movie" not in vectors and len(vectors) == 17
     row = model.transform(separable.limit(1)).select("text", "features").first()
     tokens = [t for t in row.text.lower().split(" ") if t != "movie"]
@@ -61,6 +64,33 @@ def test_document_vector_is_token_mean(spark, separable):
     assert np.allclose(row.features.toArray(), expected, rtol=1e-6)
 
 
+def test_word_vectors_of_a_limited_model(spark, separable):
+    # Made-up words that occur once each: they share the rows that the frequent words leave.
+    rare = spark.range(100).select(F.concat(F.lit("r"), "id").alias("review_id"), F.lit(0.0).alias("label"),
+                                   F.concat(F.lit("story once"), "id", F.lit(" \n plot")).alias("text"), F.lit(True).alias("is_train"))
+    docs = separable.unionByName(rare)
+    model = ft.fit_word2vec(docs, 8, [], seed=1, max_rows=32)
+    assert model.stages[-1].getVectors().count() <= 32
+    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(model, docs).collect()}
+    tokens = {r.t for r in ft.ReviewTokens(inputCol="text", outputCol="tokens").transform(docs).select(
+        F.explode("tokens").alias("t")).collect()}
+    assert set(vectors) == tokens and len(tokens) > 100
+    own = {tuple(vectors[w]) for w in POS + NEG + SHARED}
+    assert len(own) == 18 and not own & {tuple(vectors[f"once{i}"]) for i in range(100)}
+    folder = f"{run_folder(spark, 'test_limited_model')}/model"
+    model.write().save(folder)
+    for row in PipelineModel.load(folder).transform(docs).where("review_id in ('r0001', 'r7')").collect():
+        words = row.text.lower().replace("\n", " ").split(" ")
+        assert np.allclose(row.features.toArray(), sum(vectors[w] for w in words) / len(words), rtol=1e-6)
+
+
+def test_entries_of_sparse_vectors(spark):
+    rows = [("a", Vectors.sparse(10**6, {3: 1.5, 999_999: 2.0})), ("b", Vectors.sparse(10**6, {})), ("c", Vectors.sparse(10**6, {0: 0.0, 1: 1e-30}))]
+    df = spark.createDataFrame(rows, ["k", "v"])
+    found = ft.nonzero_entries(df, "k", "v", "i", "x")
+    assert sorted(map(tuple, found.collect())) == [("a", 3, 1.5), ("a", 999_999, 2.0), ("c", 1, 1e-30)]
+
+
 @pytest.mark.parametrize("name", ["logistic", "svm", "forest", "mlp"])
 @pytest.mark.parametrize("family", ["tfidf", "word2vec"])
 def test_classifiers_learn_separable_reviews(spark, separable, name, family):

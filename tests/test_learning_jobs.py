@@ -45,6 +45,23 @@ def test_cross_validation_covers_training_rows(spark, tiny):
     assert all(0 <= r.weighted_f1 <= 1 for r in folds)
 
 
+def test_folds_share_one_cached_copy(spark, tiny):
+    feats, cached = learning.Features("tfidf", 50, None), []
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def task(fold, fit_rows, held_rows):
+        sizes = fit_rows.count(), held_rows.count()
+        cached.append(spark.sparkContext._jsc.getPersistentRDDs().size() - before)
+        return (fold, *sizes)
+
+    for fitted in (None, learning.corpus_features(spark, tiny, feats)):
+        rows = learning.over_folds(spark, tiny, feats, [task, task], 4, fitted)
+        n_train = learning.labelled_corpus(spark, tiny).where("is_train").count()
+        assert sorted(r[0] for r in rows) == sorted([*range(5)] * 2)
+        assert all(fit + held == n_train for _, fit, held in rows)
+    assert max(cached) == 1
+
+
 def test_cross_validation_of_another_classifier(spark, tiny):
     feats = learning.Features("tfidf", 200, None)
     folds = learning.cross_validated(spark, tiny, feats, "forest", num_trees=5).collect()

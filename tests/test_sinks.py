@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reviewlens.plans.exports import export_bag_of_words, export_tag_free
 from reviewlens.plans.reports import EXTENDED, clean_corpus, load_corpus
 from reviewlens.session import run_folder
-from reviewlens.sources.delimited import read_tsv
+from reviewlens.sources.delimited import load_tsv, read_tsv
 
 
 def test_bag_of_words_matrix_round_trip(spark, sf001):
@@ -44,6 +44,18 @@ def test_tsv_reader_sends_misfit_rows_to_bad_records(spark):
     assert [(r.review_id, r.sentiment, r.reason) for r in bad.collect()] == [("b", "abc", "schema_mismatch")]
 
 
+def test_bad_records_are_kept_in_a_table(spark):
+    folder = run_folder(spark, "test_bad_record_table")
+    # Made-up file: a wrong type, a missing field and a line that fits.
+    lines = ["sentiment\treview_id\treview", "1\ta\tfine", "x\tb\tbad label", "0\tc"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{folder}/in")
+    good = load_tsv(spark, f"{folder}/in", f"{folder}/bad")
+    assert [tuple(r) for r in good.collect()] == [("a", 1, "fine")]
+    bad = spark.read.parquet(f"{folder}/bad").collect()
+    assert sorted((r.review_id, r.sentiment, r.reason) for r in bad) == [
+        ("b", "x", "schema_mismatch"), ("c", "0", "schema_mismatch")]
+
+
 def test_misshapen_lines_are_bad_records(spark):
     folder = run_folder(spark, "test_misshapen")
     lines = ["review_id\tsentiment\treview", "r1\t1\tgood", "r2\t0", "r3\t1\tgood\textra", "r4\tabc\tbad type"]
