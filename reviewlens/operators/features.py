@@ -15,6 +15,10 @@ has a vector and no vocabulary is too large.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, Word2Vec, Word2VecModel
@@ -162,14 +166,20 @@ def nonzero_entries(df: DataFrame, key: str, vector_col: str, index_name: str,
                     value_name: str) -> DataFrame:
     """``key, index, value`` of each entry that a column of sparse vectors holds.
 
-    Spark SQL has no function for a vector's entries, but its JSON form lists them.
+    Spark SQL has no function for a vector's entries, but Arrow shows how a
+    vector is stored: one list of indices and one of values.
     """
-    stored = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                         "v struct<indices: array<int>, values: array<double>>")["v"]
-    entries = df.select(key, stored.alias("v")).select(
-        key, F.explode(F.arrays_zip(F.col("v.indices").alias("i"), F.col("v.values").alias("x"))).alias("e"))
-    return entries.select(key, F.col("e.i").alias(index_name), F.col("e.x").alias(value_name)).where(
-        F.col(value_name) != 0)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, vectors = batch.columns
+            indices, values = vectors.field("indices"), vectors.field("values")
+            stored = pa.RecordBatch.from_arrays(
+                [keys.take(pc.list_parent_indices(indices)), indices.flatten(), values.flatten()],
+                [key, index_name, value_name])
+            yield stored.filter(pc.not_equal(stored.column(2), 0.0))
+
+    key_type = df.schema[key].dataType.simpleString()
+    return df.select(key, vector_col).mapInArrow(listed, f"`{key}` {key_type}, `{index_name}` int, `{value_name}` double")
 
 
 def hashed_counts(docs: DataFrame, width: int, stop_words: list[str] | None,
