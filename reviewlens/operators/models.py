@@ -7,10 +7,13 @@ projection that ships the fitted model to the tasks.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import (
     LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,3 +82,36 @@ def coefficient_table(spark: SparkSession, model, with_intercept: bool) -> DataF
         T.StructField("coefficient", T.DoubleType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def logistic_loss_bounds(model, rows: DataFrame) -> tuple[float, float]:
+    """Loss of an unregularised logistic model on ``rows``, and a bound below which no model's loss can be.
+
+    The bound comes from the dual problem: probabilities of error that balance
+    every feature out prove a least loss, their entropy.  Those of the model
+    nearly do, and one Newton step (from a matrix as wide as the features, made
+    in one pass) balances them exactly.  Far from the minimum the step can
+    leave the range of probabilities; the bound is then 0, as it is for
+    separable rows, whose loss has no minimum above 0.
+    """
+    sign = 2 * F.col(model.getLabelCol()) - 1
+    margin = sign * vector_to_array("rawPrediction")[1]
+    x = vector_to_array(model.getFeaturesCol())
+    if model.getFitIntercept():
+        x = F.concat(x, F.array(F.lit(1.0)))
+    scored = model.transform(rows).select(x.alias("x"), sign.alias("sign"), margin.alias("margin")).withColumn(
+        "error", 1 / (1 + F.exp("margin")))
+    # The last column carries the imbalance, so one matrix of products holds all that the step needs.
+    spread = F.sqrt(F.col("error") * (1 - F.col("error")))
+    scaled = F.concat(F.transform("x", lambda v: v * spread), F.array(F.col("sign") * F.exp(-F.col("margin") / 2)))
+    usable = scored.where(spread > 0).select(array_to_vector(scaled).alias("v"))
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(usable, "v")).computeGramianMatrix().toArray()
+    step = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=None)[0]
+    turn = F.col("sign") * F.aggregate(F.zip_with("x", F.lit(step.tolist()), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    balanced = scored.withColumn("turn", turn).select(
+        "margin", (F.col("error") * (1 - (1 - F.col("error")) * F.col("turn"))).alias("p"))
+    part = lambda p: F.when(p > 0, -p * F.log(p)).otherwise(0.0)
+    loss, bound, valid = balanced.agg(
+        F.sum(F.greatest(-F.col("margin"), F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))),
+        F.sum(part(F.col("p")) + part(1 - F.col("p"))), F.every(F.col("p").between(0, 1))).first()
+    return loss, bound if valid else 0.0

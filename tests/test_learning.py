@@ -117,3 +117,40 @@ def test_coefficient_table(spark, separable):
     table = md.coefficient_table(spark, model, True)
     assert table.count() == 31 and table.where("feature_index = -1").count() == 1
     tr.unpersist()
+
+
+def least_loss(x, y):
+    """Minimum of the logistic loss by damped Newton steps."""
+    x, sign, w = np.hstack([x, np.ones((len(x), 1))]), 2 * y - 1, np.zeros(x.shape[1] + 1)
+    loss = lambda w: np.logaddexp(0, -sign * (x @ w)).sum()
+    for _ in range(50):
+        error = 1 / (1 + np.exp(sign * (x @ w)))
+        step = np.linalg.solve((x * (error * (1 - error))[:, None]).T @ x, x.T @ (error * sign))
+        while loss(w + step) > loss(w) + 1e-12:
+            step = step / 2
+        w = w + step
+    return loss(w)
+
+
+def test_logistic_training_comes_within_a_thousandth_of_the_least_loss(spark):
+    # Made-up rows whose labels depend on the features only in part, so that a minimum exists.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 12)) * rng.uniform(0.05, 3, 12)
+    y = (x[:, 0] + x[:, 1] + rng.normal(size=600) * 2 > 0).astype(float)
+    rows = spark.createDataFrame([(float(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"]).repartition(3)
+    exact = least_loss(x, y)
+    loss, bound = md.logistic_loss_bounds(md.logistic().fit(rows), rows)
+    assert bound <= exact * (1 + 1e-9) and exact <= loss * (1 + 1e-9)
+    assert loss - bound <= 1e-3 * loss
+    early_loss, early_bound = md.logistic_loss_bounds(md.logistic(max_iter=2).fit(rows), rows)
+    assert early_bound <= exact < early_loss
+
+
+def test_sentiment_training_comes_within_a_thousandth_of_the_least_loss(spark, sf001):
+    docs = learning.labelled_corpus(spark, sf001).where("is_train")
+    rows = learning.featurise(ft.fit_word2vec(docs, 20, ["the"]), docs)
+    try:
+        loss, bound = md.logistic_loss_bounds(md.logistic().fit(rows), rows)
+    finally:
+        rows.unpersist()
+    assert 0 < bound <= loss <= bound * 1.001
