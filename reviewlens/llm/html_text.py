@@ -9,7 +9,9 @@ taken as the article; of what stands around it, only lists of links go.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -17,8 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose content is never article text.
-SKIPPED = frozenset("""script style noscript template head title nav header footer aside form button select
+SKIPPED = frozenset("""script style noscript template head title nav header footer aside button select
     textarea input iframe object embed svg canvas audio video dialog menu""".split())
+#: What a head may hold; anything else starts the body, as both tags between them can be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start and end a block of text.
@@ -34,7 +38,7 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner\w*|sponsor\w*|promo\w*|popup|modal|cookies?|consent|gdpr|notices?"
     r"|comments?|disqus|respond|repl(?:y|ies)|sidebar\w*|side-?bar|widget\w*|nav\w*|menu\w*|breadcrumbs?|footer\w*"
     r"|site-?header|masthead|share|sharing|social|related|newsletter|subscribe|signup|login|pagination|pager"
-    r"|contentinfo|complementary|search|skip)(?:$|[\s_-])", re.I)
+    r"|contentinfo|complementary|search|skip|forms?)(?:$|[\s_-])", re.I)
 #: Names of reader comments, which may be longer than the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:area|list|section|thread|body|wrap(?:per)?|content|\d+))?"
                       r"|disqus\w*|respond|replies)(?:$|\s)", re.I)
@@ -43,6 +47,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LINKED_SHARE = 0.5
 #: White space, as HTML and readers see it.
 SPACE = re.compile(r"\s+")
+END_TAG = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)")
+#: A tag, comment or declaration that the page ends in.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?].*", re.S)
 
 
 class _Element:
@@ -59,54 +66,92 @@ class _Element:
 class _Tree(HTMLParser):
     """Builds the elements that may hold article text; all others are left out."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", None)
+        #: Open elements by tag, and end tags that are still to come.
+        self.open, self.ahead = Counter(), Counter(tag.lower() for tag in END_TAG.findall(html))
+        #: The skipped element's tag, once for each of that name open in it, and what else is open in it.
         self.skipping: list[str] = []
+        self.inside: Counter[str] = Counter()
+        #: What to go on skipping after a heading.
+        self.resumed: list[str] = []
+        end = html.rfind(">") + 1
+        self.feed(html[:end])
+        if self.cdata_elem is None:
+            self.handle_data(unescape(UNFINISHED.sub("", self.rawdata + html[end:])))
+
+    def _unclosed(self) -> bool:
+        """Whether the skipped element lacks an end tag, so that it must not run to the end of the page."""
+        return len(self.skipping) > self.ahead[self.skipping[0]]
 
     def handle_starttag(self, tag, attrs):
         if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.append(tag)
-            return
+            if (self.skipping[0] == "head" and tag not in IN_HEAD) or (tag in ("article", "main") and self._unclosed()):
+                self.skipping = []
+            elif tag in HEADINGS and self.skipping[0] == "header" and self.open["article"]:
+                self.resumed, self.skipping = self.skipping, []  # the article's own title
+            else:
+                if tag == self.skipping[0]:
+                    self.skipping.append(tag)
+                elif tag not in VOID:
+                    self.inside[tag] += 1
+                return
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.at.items.append("\n" if tag == "hr" else " ")
             return
         if tag in SKIPPED:
-            self.skipping.append(tag)
+            self.skipping, self.inside = [tag], Counter()
             return
         if tag in ENDS:
             self._close(ENDS[tag])
         elif tag in BLOCKS:
             self._close({"p"})
-        name = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        child = _Element(tag, self.at, name)
+        names = ["form"] * (tag == "form") + [value for key, value in attrs if key in ("class", "id", "role") and value]
+        child = _Element(tag, self.at, " ".join(names))
         self.at.items.append(child)
         self.at = child
+        self.open[tag] += 1
+
+    def _leave(self, element):
+        """Close ``element`` and all that is open in it."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags):
         """Close the nearest open element of ``tags`` within the current container."""
         element = self.at
+        if not any(self.open[tag] for tag in tags):
+            return
         while element.parent is not None and element.tag not in tags:
             if element.tag in WALLS:
                 return
             element = element.parent
         if element.parent is not None:
-            self.at = element.parent
+            self._leave(element)
 
     def handle_endtag(self, tag):
+        self.ahead[tag] -= 1
         if self.skipping:
             if tag == self.skipping[0]:
                 self.skipping.pop()
-            return
-        element = self.at
-        while element.parent is not None and element.tag != tag:
-            if element.tag in WALLS and tag not in WALLS:
                 return
-            element = element.parent
-        if element.parent is not None:
-            self.at = element.parent
+            if self.inside[tag] or not self.open[tag] or self.ahead[self.skipping[0]] >= len(self.skipping):
+                self.inside[tag] -= self.inside[tag] > 0
+                return
+            self.skipping = []  # an element around the skipped one ends, which has no end tag itself
+        if self.open[tag]:
+            element = self.at
+            while element.parent is not None and element.tag != tag:
+                if element.tag in WALLS and tag not in WALLS:
+                    break
+                element = element.parent
+            if element.parent is not None and element.tag == tag:
+                self._leave(element)
+        if self.resumed and (tag in HEADINGS or tag == "header"):
+            self.skipping, self.resumed = [] if tag == "header" else self.resumed, []
 
     def handle_data(self, data):
         if not self.skipping:
@@ -175,7 +220,7 @@ def _drop_furniture(root: _Element) -> None:
     Such an element stays if it holds an article or main element with text
     outside links, or more of such text than all that stays without it; beside
     an article it takes three times as much, as a sidebar may outgrow a short
-    one.  The largest are decided first, and equal names together, as a page
+    one, and so it does for a form, which may be a page's wrapper too.  The largest are decided first, and equal names together, as a page
     may repeat its wrapper.  Reader comments do not stay for their size.
     """
     holders, above = {root}, set()
@@ -203,7 +248,8 @@ def _drop_furniture(root: _Element) -> None:
                     continue
                 waiting.setdefault(item.name, []).append((item, beside))
                 if not COMMENTS.search(item.name):
-                    sizes[item.name] = sizes.get(item.name, 0) + (size / 3 if beside else size)
+                    few = beside or item.tag == "form"
+                    sizes[item.name] = sizes.get(item.name, 0) + (size / 3 if few else size)
         largest = max(sizes, key=sizes.get, default=None)
         if largest is not None and sizes.pop(largest) > plain:
             opened = waiting.pop(largest)
@@ -242,11 +288,10 @@ def main_text(html: str | None) -> str:
     Character references are decoded.  Menus, headers, footers, sidebars,
     notices, adverts, forms, scripts, styles and reader comments are left out
     by their tags, class names, ids and roles before anything is scored, but
-    no element that holds the content is left out for its name.
+    no element that holds the content is left out for its name.  Of an
+    article's own header the headings stay.  End tags may be missing.
     """
-    tree = _Tree()
-    tree.feed((html or "").replace("\0", ""))
-    tree.close()
+    tree = _Tree((html or "").replace("\0", ""))
     _measure(tree.root)
     _drop_furniture(tree.root)
     _measure(tree.root)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -119,11 +120,35 @@ def test_vector_links(spark):
      "</div><ul><li><a href='/3'>Other story</a></li></ul></div>", "Title\nLead\nBare text here\nBody, one.\nBody, two."),
     ("<section><div><p>Short.</p></div></section><section><div>" + "<p>A long, long part.</p>" * 10 + "</div></section>",
      "\n".join(["Short."] + ["A long, long part."] * 10)),
+    # End tags that are left out: of the head, a menu, a button, a comment, a tag at the end of the page.
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>The story, told.</p></body></html>", "The story, told."),
+    ("<head><title>T</title><p>The story, told.</p>", "The story, told."),
+    ("<nav><ul><li>Home</li></ul><article><p>The story, told.</p></article>", "The story, told."),
+    ("<div><p>Before.</p><div><button>Go <b>on</b></div><p>The story, told.</p></div>", "Before.\nThe story, told."),
+    ("<nav>One<nav>Two</nav><main><p>The story, told.</p></main>", "The story, told."),
+    ("<aside><article><p>Teaser</p></article></aside><article><p>The story, told.</p></article>", "The story, told."),
+    ("<p>The story, told.</p><!-- x <p>", "The story, told."), ("<p>Told &amp; 1 < 2</p> <a href='x", "Told & 1 < 2"),
+    ("<p>The story, told.</p><script>if (a > b) { c", "The story, told."),
+    # A form around the whole page, and one in it.
+    ("<form id='page'><div class='menu'>Home</div><div><p>The story, told at length.</p></div><input value='x'></form>",
+     "The story, told at length."),
+    ("<p>The story, told at length.</p><form><p>Your mail, please.</p></form>", "The story, told at length."),
+    # An article's own header holds its title.
+    ("<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By x</p></header><p>The story, told.</p></article>",
+     "Title\nThe story, told."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html", ["<b>" * 8000 + "</i>" * 8000, "<a " * 20_000, "<a <p>" * 8000, "<nav>" * 8000,
+                                  "<p>" * 8000, "<li><b>" * 8000, "</p>" * 20_000, "<!--" * 20_000, "<div>" * 8000 + "x"])
+def test_broken_pages_take_no_long_time(html):
+    start = time.process_time()
+    html_text.main_text(html)
+    assert time.process_time() - start < 1
+
+
 def test_addresses(spark):
     urls = ["http://a.net/en/x", "https://EXAMPLE.net/en/1?q", "http://www.example.com/de/2#x", "http://x.org/fr/", None,
             "no scheme", "http://bets.example.com/en/5", "http://news.example.com/en/6", "http://a.net", "http://notnet/x"]
