@@ -36,13 +36,13 @@ def _words(line: Column) -> Column:
 
 
 def _half_keys(words: Column, near_words: int) -> Column:
-    """Keys that lines one edit apart share at least one of; null for short lines."""
+    """Keys that lines one edit apart share at least one of; null if even a longer partner is too short."""
     n, keys = F.size(words), []
     for shorter in (n, n - 1):  # the length of the shorter line of a pair
         half = F.floor(shorter / 2).cast("int")
         keys += [F.xxhash64(F.lit(0), F.slice(words, 1, half)),
                  F.xxhash64(F.lit(1), F.slice(words, n - (shorter - half) + 1, shorter - half))]
-    return F.when(n >= near_words, F.array_distinct(F.array(*keys)))
+    return F.when(n >= near_words - 1, F.array_distinct(F.array(*keys)))
 
 
 def _line_keys(text: Column) -> list[Column]:
@@ -102,7 +102,7 @@ def _one_edit_apart(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([one_edit_apart(a, b) for a, b in zip(first, second)], dtype=bool)
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_repeats(docs: DataFrame, firsts: DataFrame, near_words: int) -> DataFrame:
     """Keys ``a, b`` of lines that are one edit from a line whose first place is earlier.
 
     ``firsts`` has the first place of each distinct line, and numbers them.
@@ -129,8 +129,9 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
              .otherwise(F.col("whole")))
     pairs = variants.join(groups, "key").select("line", other.alias("earlier")).where("earlier < line").distinct()
     earlier = lines.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text"), F.col("place").alias("earlier_place"))
+    longer = F.greatest(*(F.size(F.split(text, " ")) for text in ("text", "earlier_text")))
     near = pairs.join(lines, "line").join(earlier, "earlier").where(
-        (F.col("earlier_place") < F.col("place")) & _one_edit_apart("text", "earlier_text"))
+        (longer >= near_words) & (F.col("earlier_place") < F.col("place")) & _one_edit_apart("text", "earlier_text"))
     return near.select(*_line_keys(F.col("text"))).distinct()
 
 
@@ -152,12 +153,13 @@ def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        near_words: int = 10) -> DataFrame:
+                        near_words: int = 5) -> DataFrame:
     """``docs`` with repeated lines taken out of the texts, and ``dropped_lines``, their number.
 
     Of lines with equal words only the first stays, over all documents in
-    order of id and then of place; a line of at least ``near_words`` words
-    also goes if it is one word edit from a line that came earlier.  Lines
+    order of id and then of place.  A line also goes if it is one word edit
+    from a line that came earlier and the longer of both has at least
+    ``near_words`` words: with five, four fifths of the words agree.  Lines
     without words stay, and so do documents that lose all their lines.  Null
     ids come first and null texts stay null.  Documents that share an id count
     as copies of one: a line at the same place in both is not a repeat.
@@ -168,7 +170,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     .withColumn("number", F.monotonically_increasing_id()), "first_lines")
     # Lines of which something goes: all but the first place, or every place where none is named.
     repeated = firsts.where("n > 1").select("a", "b", F.col("place").alias("first"))
-    near = _near_repeats(texts, firsts).withColumn("first", F.lit(None).cast(firsts.schema["place"].dataType))
+    near = _near_repeats(texts, firsts, near_words).withColumn("first", F.lit(None).cast(firsts.schema["place"].dataType))
     going = staged(repeated.unionByName(near), "repeated_lines")
     gone = lines.join(going, ["a", "b"]).where(F.col("first").isNull() | (F.col("place") > F.col("first"))).select(
         F.col("place.doc").alias("of"), F.struct(F.col("place.at").alias("at"), "a").alias("dropped"))

@@ -96,8 +96,8 @@ def test_repeated_lines(docs):
         kept = []
         for line in text.split("\n"):
             words = " ".join(words_of(line))
-            near = words not in exact and words.count(" ") >= 9 and any(
-                line_dedup.one_edit_apart(words, old) for old in seen if old.count(" ") >= 9)
+            near = words not in exact and any(line_dedup.one_edit_apart(words, old) for old in seen
+                                              if max(words.count(" "), old.count(" ")) >= 4)
             if not words or not (words in exact or near):
                 kept.append(line)
             if words and words not in exact:
@@ -109,6 +109,14 @@ def test_repeated_lines(docs):
     assert got == expected
 
 
+def test_short_lines_one_edit_apart(spark):
+    texts = ["p q r s t u\na b c d\nx y\none two three four five six seven eight nine", "p q r s t v\na b c d e\nx z\na b c z",
+             "one two three four five six seven eight nine ten"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "x z\na b c z", 2: ""}
+
+
 @pytest.mark.parametrize("a, b, apart", [("a b c", "a x c", True), ("a b c", "a c", True), ("a b c", "a b c d", True),
                                          ("a b c", "a b c", True), ("a b c", "b c a", False), ("a b", "a b c d", False)])
 def test_one_edit_apart(a, b, apart):
