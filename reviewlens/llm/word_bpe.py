@@ -19,6 +19,7 @@ import struct
 import unicodedata
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,15 +29,18 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
+from reviewlens.operators.features import frequent_tokens
 from reviewlens.session import run_folder
 
 #: White space as the tokenizer files' patterns mean it, for use in a character class.
 BLANKS = r"\t-\r \x85\xa0  -     　"
 #: What Python's split() takes for white space beyond that.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Words remembered by one task before it starts anew.
+#: Words remembered by one task before it starts anew; longer ones are rare, or a language without spaces.
 REMEMBERED = 1_000_000
+REMEMBERED_LETTERS = 32
 #: Letters from which on a word is merged with a queue.
 LONG_WORD = 50
 #: Sorts after any merge.
@@ -51,6 +55,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _is_unassigned(character: str) -> bool:
+    return unicodedata.category(character) == "Cn"
+
+
 class WordSplitter:
     """The parts of a text that are encoded on their own, from a tokenizer file's content."""
 
@@ -64,6 +72,11 @@ class WordSplitter:
         self._ascii = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").replace(r"[^\s", r"[^\t-\r "))
         self._letters = _byte_letters()
         self._blanks = re.compile(f"[{BLANKS}]+")
+        self._tokenizer_json = tokenizer_json
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._tokenizer_json)
 
     def pieces(self, text: str) -> list[str]:
         """``text`` cut at white space."""
@@ -79,6 +92,10 @@ class WordSplitter:
         if piece.isascii():
             return self._ascii.findall(piece.lower()) if piece.isprintable() else self._lettered(
                 self._ascii.findall(piece.lower()))
+        if any(map(_is_unassigned, piece)):
+            # Letters newer than Python's tables: the library may know them.
+            return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(
+                self._library.normalizer.normalize_str(piece))]
         # Letters are lowered one by one, so a final sigma is like any other.
         return self._lettered(self._words.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()))
 
@@ -228,9 +245,11 @@ class Remembered(dict):
         self._find = find
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = found = self._find(key)
+        found = self._find(key)
+        if len(key) <= REMEMBERED_LETTERS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = found
         return found
 
 
@@ -280,10 +299,9 @@ class WordBpe:
 
 
 def frequent_words(texts: DataFrame, text_col: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent runs of lower-case letters over all texts."""
-    words = texts.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word"))
-    top = words.where("word <> ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    """The most frequent runs of lower-case letters over all texts, at most ``limit``."""
+    words = F.filter(F.split(F.lower(text_col), r"[^\p{L}]+"), lambda word: word != "")
+    return frequent_tokens(texts.select(words.alias("words")), limit, "words")
 
 
 def corpus_encoder(docs: DataFrame, tokenizer_path: str, text_col: str = "text", lexicon_words: int = 50_000) -> WordBpe:

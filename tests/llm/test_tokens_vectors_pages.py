@@ -35,6 +35,21 @@ def test_encoding_equals_the_library(spark):
         assert (row.ids, row.back) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_every_character_is_encoded_like_the_library_does():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        codec = word_bpe.WordBpe(file.read()).open()
+    library = Tokenizer.from_file(TOKENIZER)
+    texts = [" ".join(f"a{chr(c)}b" for c in range(start, start + 256) if not 0xD800 <= c < 0xE000)
+             for start in [*range(0, 0x20000, 256), 0x2FF00, 0xE0000, 0x10FF00]]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert codec.encode(text).tolist() == expected.ids
+
+
+def test_long_pieces_are_not_remembered():
+    found = word_bpe.Remembered(str.upper)
+    assert found["short"] == "SHORT" and found["x" * 1000] == "X" * 1000 and list(found) == ["short"]
+
+
 def test_encoded_rows_tell_what_they_decode_to(spark):
     library, texts = Tokenizer.from_file(TOKENIZER), odd_texts(300)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
