@@ -300,8 +300,8 @@ class WordBpe:
 
 def frequent_words(texts: DataFrame, text_col: str, limit: int) -> list[str]:
     """The most frequent runs of lower-case letters over all texts, at most ``limit``."""
-    words = F.filter(F.split(F.lower(text_col), r"[^\p{L}]+"), lambda word: word != "")
-    return frequent_tokens(texts.select(words.alias("words")), limit, "words")
+    words = texts.select(F.split(F.lower(text_col), r"[^\p{L}]+").alias("words"))
+    return [word for word in frequent_tokens(words, limit, "words") if word]
 
 
 def corpus_encoder(docs: DataFrame, tokenizer_path: str, text_col: str = "text", lexicon_words: int = 50_000) -> WordBpe:
