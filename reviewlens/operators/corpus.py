@@ -180,6 +180,13 @@ def rejected_changes(updates: DataFrame) -> DataFrame:
     return once.where(~ok)
 
 
+def winning_changes(updates: DataFrame) -> DataFrame:
+    """The change that counts for each review: the latest valid one, ties by larger ``update_id``."""
+    w = Window.partitionBy("review_id").orderBy(F.col("changed_at").desc(), F.col("update_id").desc())
+    ranked = valid_changes(updates).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def apply_changes(curated: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply a change feed of upserts and deletes to the curated reviews.
 
@@ -189,18 +196,12 @@ def apply_changes(curated: DataFrame, updates: DataFrame) -> DataFrame:
     absent (movie unknown).  Applying the same feed twice gives the same
     result.  Output: ``review_id, movie_id, sentiment, review, updated_at``.
     """
-    w = Window.partitionBy("review_id").orderBy(F.col("changed_at").desc(), F.col("update_id").desc())
-    winners = (
-        valid_changes(updates)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(
-            "review_id",
-            F.col("op").alias("_op"),
-            F.col("sentiment").alias("_new_sentiment"),
-            F.col("review").alias("_new_review"),
-            F.col("changed_at").alias("_changed_at"),
-        )
+    winners = winning_changes(updates).select(
+        "review_id",
+        F.col("op").alias("_op"),
+        F.col("sentiment").alias("_new_sentiment"),
+        F.col("review").alias("_new_review"),
+        F.col("changed_at").alias("_changed_at"),
     )
     base = curated.select("review_id", "movie_id", "sentiment", "review")
     merged = base.join(winners, "review_id", "full_outer")

@@ -6,6 +6,7 @@ Layout of a store folder::
     <store>/v-<stamp>-<id>/quarantine/       rows rejected for their label
     <store>/v-<stamp>-<id>/processed_files/  landing files already loaded
     <store>/_committed/v-<stamp>-<id>/       commit marker, written last
+    <store>/changes/                         changes merged into the store, versioned alike
 
 A run reads the newest committed version, loads only landing files not yet
 processed, and writes a complete new version; the commit marker is written
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.corpus import (
-    REVIEW_COLUMNS, latest_versions, quarantine, valid_label,
+    REVIEW_COLUMNS, apply_changes, latest_versions, quarantine, rejected_changes, valid_label, winning_changes,
 )
 from reviewlens.sources.tables import REVIEWS
 from reviewlens.storage import child_names
 
 COMMITTED = "_committed"
+CHANGES = "changes"
 
 
 def _new_version_name() -> str:
@@ -117,16 +119,31 @@ def read_quarantine(spark: SparkSession, version_folder: str) -> DataFrame:
     return spark.read.parquet(f"{version_folder}/quarantine")
 
 
-def write_merged(spark: SparkSession, merged: DataFrame, store: str,
-                 rejected: DataFrame | None = None) -> str:
-    """Write the result of applying a change feed as a new committed version.
+def merge_changes(spark: SparkSession, updates: DataFrame, store: str) -> str:
+    """Apply a change feed to the store; returns the new committed version of its changes.
 
-    ``rejected`` (changes set aside as invalid) is written beside it.
+    The store keeps, beside the landed reviews, the change that counts for each
+    review.  Both together are its current state (``read_current``), so later
+    loads keep what was merged, and merging a feed twice changes nothing.
+    Invalid changes are set aside as ``rejected``.
     """
+    changes = f"{store}/{CHANGES}"
+    previous = latest_committed(spark, changes)
+    known = updates
+    if previous is not None:
+        known = spark.read.parquet(f"{previous}/winning").select(*updates.columns).unionByName(updates)
     name = _new_version_name()
-    folder = f"{store}/{name}"
-    merged.write.mode("errorifexists").parquet(f"{folder}/current")
-    if rejected is not None:
-        rejected.write.mode("errorifexists").parquet(f"{folder}/rejected_changes")
-    commit(spark, store, name, {"version": name})
-    return folder
+    winning_changes(known).write.mode("errorifexists").parquet(f"{changes}/{name}/winning")
+    rejected_changes(updates).write.mode("errorifexists").parquet(f"{changes}/{name}/rejected")
+    commit(spark, changes, name, {"version": name, "previous": previous or ""})
+    return f"{changes}/{name}"
+
+
+def read_current(spark: SparkSession, store: str) -> DataFrame:
+    """The current reviews of a store: ``review_id, movie_id, sentiment, review, updated_at``."""
+    curated = read_curated(spark, latest_committed(spark, store))
+    changes = latest_committed(spark, f"{store}/{CHANGES}")
+    if changes is None:
+        return curated.select("review_id", "movie_id", "sentiment", "review",
+                              F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    return apply_changes(curated, spark.read.parquet(f"{changes}/winning"))

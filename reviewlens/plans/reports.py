@@ -53,13 +53,11 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated reviews with the change feed applied, stored as a new version."""
+    """Load the landed reviews into a store, merge the change feed into it and return its current state."""
     store = run_folder(spark, "curated_reviews")
-    version = ing.ingest(spark, read_table(spark, data_dir, "reviews"), store)
-    updates = read_table(spark, data_dir, "review_updates")
-    merged = cp.apply_changes(ing.read_curated(spark, version), updates)
-    folder = ing.write_merged(spark, merged, f"{store}/merged", cp.rejected_changes(updates))
-    return spark.read.parquet(f"{folder}/current")
+    ing.ingest(spark, read_table(spark, data_dir, "reviews"), store)
+    ing.merge_changes(spark, read_table(spark, data_dir, "review_updates"), store)
+    return ing.read_current(spark, store)
 
 
 def conflicting_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:

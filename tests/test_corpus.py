@@ -94,6 +94,29 @@ def test_ingest_is_incremental_and_idempotent(spark):
     assert ing.read_quarantine(spark, v).count() == 2
 
 
+def test_later_loads_keep_merged_changes(spark):
+    store = run_folder(spark, "test_merge_store")
+    day = lambda n: dt.datetime(2024, 1, n)
+    # Made-up landed reviews and changes.
+    land = lambda *rows: ing.ingest(spark, spark.createDataFrame(
+        [(i, 1, label, text, day(1), day(loaded), f"f{loaded}") for i, label, text, loaded in rows], REVIEWS), store)
+    merge = lambda *rows: ing.merge_changes(spark, spark.createDataFrame(
+        [(n, i, op, label, text, day(when)) for n, i, op, label, text, when in rows], REVIEW_UPDATES), store)
+    current = lambda: {r.review_id: (r.sentiment, r.review) for r in ing.read_current(spark, store).collect()}
+    land(("a", 1, "good", 1), ("b", 0, "bad", 1))
+    assert current() == {"a": (1, "good"), "b": (0, "bad")}
+    first = (1, "a", "upsert", 0, "poor", 3), (2, "b", " Delete ", None, None, 3), (3, "a", "merge", 1, "x", 4)
+    version = merge(*first)
+    assert current() == {"a": (0, "poor")}
+    assert [r.update_id for r in spark.read.parquet(f"{version}/rejected").collect()] == [3]
+    land(("c", 1, "new", 5), ("b", 0, "bad again", 5))
+    assert current() == {"a": (0, "poor"), "c": (1, "new")}
+    merge(*first)                                               # the same feed again
+    assert current() == {"a": (0, "poor"), "c": (1, "new")}
+    merge((4, "b", "upsert", 1, "back", 6), (5, "a", "upsert", 1, "older", 2))
+    assert current() == {"a": (0, "poor"), "b": (1, "back"), "c": (1, "new")}
+
+
 def test_index_labels_matches_string_indexer(spark, sf001):
     from pyspark.ml.feature import StringIndexer
 
