@@ -2,9 +2,9 @@
 
 Each source is a queue of shuffled documents that may be served more than
 once.  A document's virtual finish time is the number of words its source has
-served up to it, over the source's target, so every queue reaches time 1 just
-when its target is spent, and all targets together are the budget.  Serving in
-order of finish time and stopping at time 1 is the mix.
+served up to it, over the source's target, so all queues reach time 1 together,
+when their targets are spent.  All documents are sorted by finish time and
+served until the budget, the sum of all targets, is used up: that is the mix.
 """
 
 from __future__ import annotations
@@ -50,14 +50,36 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, repeats
     )
 
 
+def serving_end(served: DataFrame, budget: float) -> float:
+    """The last finish time served, if rows ``finish, size`` are served in order until ``budget`` is used up.
+
+    A row is served if at least half of it fits.  The rows are range-sorted
+    over all partitions; only the range in which the budget ends is summed row by row.
+    """
+    ranges = staged(served.repartitionByRange("finish").withColumn("range", F.spark_partition_id()), "mix_order")
+    in_order = Window.orderBy("range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last = (ranges.groupBy("range").agg(F.sum("size").alias("words"), F.max("finish").alias("latest"))
+            .select("range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"),
+                    F.lag("latest").over(in_order).alias("before"))
+            .where(F.col("start") < budget).orderBy(F.desc("range")).first())
+    if last is None:
+        return 0.0
+    running = F.sum("size").over(Window.partitionBy("range").orderBy("finish"))
+    found = (ranges.where(F.col("range") == last["range"]).withColumn("end", running + last["start"])
+             .where(F.col("end") - F.col("size") / 2 <= budget).agg(F.max("finish")).first()[0])
+    return next((time for time in (found, last["before"]) if time is not None), 0.0)
+
+
 def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int = 2, seed: int = 17,
           id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per document: how often the mix takes it, and when.
 
     Columns: ``id, source, size`` (words), ``source_size, target`` (of its source),
     ``copies`` (0 to ``repeats``) and ``finish``, the virtual time at which
-    its first copy has been served.  A document is taken when most of it fits
-    the target, so a source misses its target by half a document at most.
+    its first copy has been served.  Copies are taken in order of finish time
+    over all sources until the budget is used up, so a source misses its
+    target by about the size of a document.
 
     The running sums split each source into slots of a hashed rank, so no
     source, however large, is summed in one task.  The order depends on id,
@@ -79,13 +101,17 @@ def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: in
     served = rows.withColumn("within", F.sum("size").over(queue))
     queued = served.join(starts, served.source.eqNullSafe(starts.of) & (served.slot == starts.at)).select(
         "id", "source", "size", (F.col("slot_start") + F.col("within")).alias("end"))
-    middle = F.col("end") - F.col("size") / 2
-    copies = sum((F.when(F.col("size") > 0, (middle + turn * F.col("source_size") <= F.col("target")).cast("int"))
-                  .otherwise(0) for turn in range(repeats)), F.lit(0))
-    targets = targets.withColumnRenamed("source", "of")
-    return queued.join(targets, queued.source.eqNullSafe(targets.of)).select(
-        "id", "source", "size", "source_size", "target", copies.alias("copies"),
-        F.try_divide(F.col("end"), F.col("target")).alias("finish"))
+    targets = staged(targets.withColumnRenamed("source", "of"), "mix_targets")
+    timed = staged(queued.join(targets, queued.source.eqNullSafe(targets.of)).select(
+        "id", "source", "size", "source_size", "target",
+        *[F.try_divide(F.col("end") + turn * F.col("source_size"), F.col("target")).alias(f"finish_{turn}")
+          for turn in range(repeats)]), "mix_times")
+    times = [F.col(f"finish_{turn}") for turn in range(repeats)]
+    budget = targets.agg(F.sum("target")).first()[0] or 0.0
+    end = serving_end(timed.where("size > 0").select(F.explode(F.array(*times)).alias("finish"), "size"), budget)
+    copies = sum((F.when((F.col("size") > 0) & (time <= end), 1).otherwise(0) for time in times), F.lit(0))
+    return timed.select("id", "source", "size", "source_size", "target", copies.alias("copies"),
+                        times[0].alias("finish"))
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int = 2, seed: int = 17,
@@ -102,7 +128,7 @@ def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, rep
     keys = (docs[id_col].eqNullSafe(fate.id) & docs[source_col].eqNullSafe(fate.source)
             & (word_count(docs[text_col]) == fate.size))
     served = docs.join(fate, keys).select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), "first_finish", "round",
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn"))
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), fate["first_finish"], fate["round"],
+        F.explode(F.sequence(F.lit(0), fate["copies"] - 1)).alias("turn"))
     return (served.select("row", (F.col("first_finish") + F.col("turn") * F.col("round")).alias("finish"))
             .orderBy("finish", f"row.{id_col}").select("row.*"))
