@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.staging import staged
@@ -53,6 +53,25 @@ def address_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:", "^$"), words(path, "path:", r"^\p{N}*$")))
 
 
+def token_items(token_sets: DataFrame) -> DataFrame:
+    """``token, item`` for each token of ``tokens``: those found in just the same sets share one item.
+
+    Such tokens can't be told apart by any rule, and as items of their own
+    they would double the combinations with each further one.
+    """
+    places = lambda salt: F.bit_xor(F.xxhash64(F.array_sort("tokens"), F.lit(salt)))
+    found = (token_sets.select(F.array_sort("tokens").alias("tokens")).distinct()
+             .select("tokens", F.explode("tokens").alias("token"))
+             .groupBy("token").agg(places(0).alias("a"), places(1).alias("b")))
+    return found.select("token", F.min("token").over(Window.partitionBy("a", "b")).alias("item"))
+
+
+def with_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` of ``rows`` with ``items``, what they stand for; unknown tokens stand for nothing."""
+    return (rows.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("items")))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_lift: float = 2.0,
                min_confidence: float = 0.6) -> DataFrame:
     """Rules ``antecedent, confidence`` for blocking, from ``tokens, blocked`` examples.
@@ -104,13 +123,19 @@ def judged(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str, st
     is allowed.  Null addresses and such without ``://`` have no host or path
     and are allowed.  Addresses that differ only in numbers of the path are judged once.
     """
-    tokens = address_tokens(host_of(F.col("url")), path_of(F.col("url")))
-    mined = staged(mine_rules(labelled.select(tokens.alias("tokens"), "blocked"), **mining), "url_rules")
+    tokens = F.array_sort(address_tokens(host_of(F.col("url")), path_of(F.col("url"))))
+    examples = staged(labelled.where("blocked is not null").select(tokens.alias("tokens"), "blocked"), "url_examples")
+    items = staged(token_items(examples), "url_items")
+    known = staged(with_items(examples, items), "url_example_items")
+    mined = staged(mine_rules(examples.join(known, "tokens", "left").select(
+        F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "blocked"), **mining), "url_rules")
     parts = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"),
                          path_of(F.col(url_col)).alias("path"))
     ruled = parts.select("*", curated_rule(F.col("host"), F.col("path"), rules).alias("curated"),
                          F.array_sort(address_tokens(F.col("host"), F.col("path"))).alias("tokens"))
-    bad = blocked_tokens(ruled.select("tokens").distinct(), mined).withColumn("bad", F.lit(True))
+    sets = with_items(ruled, items)
+    fitting = blocked_tokens(sets.select(F.col("items").alias("tokens")).distinct(), mined).withColumnRenamed("tokens", "items")
+    bad = staged(sets.join(fitting, "items").select("tokens", F.lit(True).alias("bad")), "blocked_addresses")
     return ruled.join(bad, "tokens", "left").select(
         "id", "host", "path", F.col("curated.rule").alias("rule"),
         F.coalesce("curated.verdict", F.when(F.col("bad"), BLOCK).otherwise(ALLOW)).alias("verdict"))
