@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -169,15 +170,6 @@ class ShardReader:
         return np.frombuffer(self._ids.read_at(length * width, start * width), self._dtype)
 
 
-def _shard_bounds(docs: DataFrame, id_col: str, docs_per_shard: int) -> list[int]:
-    """First ids of all shards but the first, from approximate quantiles."""
-    n = -(-docs.count() // docs_per_shard)
-    if n < 2:
-        return []
-    cuts = docs.approxQuantile(id_col, [i / n for i in range(1, n)], 0.1 / n)
-    return sorted({int(cut) for cut in cuts})
-
-
 def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
                  docs_per_shard: int = 10_000) -> tuple[DataFrame, str]:
     """Encode all texts, end each with ``end_id`` and write them as shards.
@@ -186,49 +178,38 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str
     row for each document: ``shard`` (ascending with the ids), ``name`` (of
     its files), ``doc_id, nth`` and ``shard_tokens``.  Ids are longs; null
     comes first, null texts are empty, and documents that share an id follow
-    each other in the order of their tokens.
+    each other in the order of their texts.  Spark deals the documents to the
+    shards in ranges of ids.
     """
     folder = run_folder(docs.sparkSession, "token_shards")
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     wide = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True) > 1 << 16 or end_id >= 1 << 16
-    bounds = np.array(_shard_bounds(docs, id_col, docs_per_shard), np.int64)
     ending = struct.pack("<I", end_id)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_str(tokenizer_json).model
         encoder = WordEncoder(WordSplitter(tokenizer_json), lambda word: [token.id for token in model.tokenize(word)])
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                doc_ids = part.column(0).fill_null(NULL_ID).to_numpy(zero_copy_only=False)
-                ids = [encoder.encode(text.as_py()).tobytes() + ending for text in part.column(1)]
-                shards = np.searchsorted(bounds, doc_ids, side="right").astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(doc_ids), pa.array(ids, pa.binary())],
-                                                 ["shard", "doc_id", "ids"])
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: list[int] = []
 
         def documents() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
-                if batch.num_rows and not first:
-                    first.append(batch.column(0)[0].as_py())
-                yield from zip(batch.column(1).to_pylist(), (ids.as_py() for ids in batch.column(2)))
+                for doc_id, text in zip(batch.column(0).fill_null(NULL_ID).to_pylist(), batch.column(1)):
+                    yield doc_id, encoder.encode(text.as_py()).tobytes() + ending
 
+        shard = TaskContext.get().partitionId()
         name, doc_ids, nth, tokens = ShardWriter(folder, wide).write(documents())
         for start in range(0, len(doc_ids), IDS_AT_ONCE):
             part = doc_ids[start:start + IDS_AT_ONCE]
             n = len(part)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([first[0]] * n, pa.int32()), pa.array([name] * n), pa.array(part),
+                [pa.array([shard] * n, pa.int32()), pa.array([name] * n), pa.array(part),
                  pa.array(nth[start:start + n]), pa.array([tokens] * n, pa.int64())],
                 ["shard", "name", "doc_id", "nth", "shard_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = rows.mapInArrow(encode, "shard int, doc_id long, ids binary")
-    dealt = encoded.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "ids")
+    shards = max(1, -(-docs.count() // docs_per_shard))
+    dealt = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     written = dealt.mapInArrow(write, "shard int, name string, doc_id long, nth long, shard_tokens long")
     return staged(written, "token_catalogue"), folder
 
@@ -243,7 +224,9 @@ def read_corpus(catalogue: DataFrame, folder: str, describe, schema: str) -> Dat
     shards = catalogue.select("shard", "name", "shard_tokens").distinct()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("name", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0)).alias("shard_start"))
-    rows = catalogue.join(starts, "name").select("name", "doc_id", "nth", "shard_start")
+    # A task for each shard, whatever the size of its rows in the catalogue.
+    rows = (catalogue.join(starts, "name").repartitionById(1 + (shards.agg(F.max("shard")).first()[0] or 0), "shard")
+            .select("name", "doc_id", "nth", "shard_start"))
     names = [part.split()[0] for part in schema.split(",")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
