@@ -3,7 +3,8 @@
 Every round replaces links by links to the smallest neighbour, so a component
 of n nodes becomes a star around its smallest node in about log(n) rounds.
 All work is joins and minimum aggregations; no component is gathered in one
-task.
+task.  The minima are written before they are joined, so that Spark may split
+the links of a node that has very many.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from reviewlens.llm.staging import staged
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node next to it."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = staged(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least_neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    least = staged(down.groupBy("a").agg(F.min("b").alias("m")), "least_neighbours")
     moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 

@@ -99,7 +99,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                               fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
     rooted = _rooted(rows, max_bits, blocks)
     named = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    classes = rooted.join(named, "root").select("fingerprint", "component")
+    # Written first, so that Spark may split a fingerprint that many rows share when it joins them.
+    classes = staged(rooted.join(named, "root").select("fingerprint", "component"), "simhash_groups")
     return rows.join(classes, "fingerprint").select("id", "fingerprint", "component")
 
 
