@@ -153,8 +153,10 @@ def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        near_words: int = 5) -> DataFrame:
-    """``docs`` with repeated lines taken out of the texts, and ``dropped_lines``, their number.
+                        near_words: int = 5, count_col: str | None = "dropped_lines") -> DataFrame:
+    """``docs`` with repeated lines taken out of the texts, and their number in ``count_col``.
+
+    A column of that name in ``docs`` is replaced; without a name there is no count.
 
     Of lines with equal words only the first stays, over all documents in
     order of id and then of place.  A line also goes if it is one word edit
@@ -176,5 +178,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("place.doc").alias("of"), F.struct(F.col("place.at").alias("at"), "a").alias("dropped"))
     by_doc = staged(gone.groupBy("of").agg(F.collect_set("dropped").alias("dropped")), "dropped_lines")
     joined = docs.join(by_doc, docs[id_col].eqNullSafe(by_doc.of), "left")
-    kept = [_without_lines(docs[c], by_doc.dropped).alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size(by_doc.dropped), F.lit(0)).alias("dropped_lines"))
+    kept = [_without_lines(docs[c], by_doc.dropped).alias(c) if c == text_col else docs[c]
+            for c in docs.columns if c != count_col]
+    count = [F.coalesce(F.size(by_doc.dropped), F.lit(0)).alias(count_col)] if count_col else []
+    return joined.select(*kept, *count)

@@ -171,6 +171,31 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert len(final) == now.count() and all(len(r.ids) for r in final)
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["_language", "dropped_lines", "of", "dropped", "copies", "round", "first_finish", "turn", "finish", "size", "id",
+             "fingerprint", "a", "b", "best"]
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue", "grey")]
+    docs = spark.createDataFrame([(i, text, "en" if i % 2 else "fr", "s", *[f"{name}{i}" for name in names])
+                                  for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    given = {tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and {tuple(r) for r in found.collect()} == given, name
+
+
+def test_serving_ends_with_the_budget(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(1, 400) / 100, rng.randint(1, 30)) for _ in range(500)]
+    served = spark.createDataFrame(rows, "finish double, size long").repartition(6)
+    for budget in (0.0, 1.0, 700.5, 4000.0, 1e9):
+        end = source_mix.serving_end(served, budget)
+        latest = max((finish for finish, _ in rows if finish <= end), default=None)
+        before = sum(size for finish, size in rows if latest is not None and finish < latest)
+        after = sum(size for finish, size in rows if finish <= min((f for f, _ in rows if f > end), default=end))
+        assert before <= budget <= after or budget > sum(size for _, size in rows)
+
+
 def test_unlabelled_documents_pass(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()

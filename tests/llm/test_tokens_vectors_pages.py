@@ -85,6 +85,13 @@ def test_shards_round_trip(spark):
         at += row.n_tokens
 
 
+def test_shards_of_no_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    catalogue, folder = token_shards.write_corpus(none, TOKENIZER, end_id=1)
+    assert token_shards.read_corpus(catalogue, folder, lambda ids: (len(ids),), "n long").count() == 0
+    assert word_bpe.encoded_rows(none.withColumn("source", F.lit("x")), word_bpe.corpus_encoder(none, TOKENIZER)).count() == 0
+
+
 def test_perfect_hash_and_strangers(tmp_path):
     ids = np.random.default_rng(1).choice(10**12, 5000, replace=False)
     name, *_ = token_shards.ShardWriter(str(tmp_path), False).write((int(i), b"\1\0\0\0") for i in ids)
@@ -203,3 +210,15 @@ def test_hosts_with_digits_can_be_blocked(spark):
     pages = spark.createDataFrame([(0, "http://bet365.example.com/900"), (1, "http://news.example.com/900")],
                                   "page_id long, url string")
     assert {r.id: r.verdict for r in url_filter.judged(pages, labelled, []).collect()} == {0: "block", 1: "allow"}
+
+
+def test_tokens_that_always_come_together_are_mined_as_one(spark):
+    # Made-up addresses: thirty tokens in every blocked one.
+    constant = ".".join(f"w{i}" for i in range(30))
+    labelled = spark.createDataFrame([(f"http://{constant}/{i}", True) for i in range(60)]
+                                     + [(f"http://news.example.com/{i}", False) for i in range(180)], "url string, blocked boolean")
+    pages = spark.createDataFrame([(0, f"http://{constant}/x"), (1, "http://w7.org/"), (2, "http://news.example.com/900"), (3, None)],
+                                  "page_id long, url string")
+    start = time.monotonic()
+    assert {r.id: r.verdict for r in url_filter.judged(pages, labelled, []).collect()} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
+    assert time.monotonic() - start < 60
