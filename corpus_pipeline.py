@@ -22,13 +22,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.train(docs)
     if model is None:
         return docs.where(language_id.has_letter(F.col("text")))
-    found = docs.withColumn("_language", language_id.identify(F.col("text"), model)["lang"])
-    return found.where(F.col("_language") != language_id.UNDETERMINED).select(docs.columns)
+    return docs.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that came earlier; every document stays, if only with an empty text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(docs, count_col=None)
     sized = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return cleaned.withColumns(sized).select(docs.columns)
 
