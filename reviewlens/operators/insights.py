@@ -124,3 +124,33 @@ def letter_mix(texts: DataFrame) -> DataFrame:
         share(F.sum("non_ascii_letters"), F.sum("letters")).alias("movie_share"))
     return counted.withColumn("non_ascii_share", share(F.col("non_ascii_letters"), F.col("letters"))).join(
         movies, "movie_id", "left")
+
+
+def reception_turns(reviews: DataFrame, movies: DataFrame) -> DataFrame:
+    """The day that divides a movie's reviews best into two periods of different reception.
+
+    ``reviews`` are current and labelled.  A cut before each day but the first
+    is weighed by the chi-squared statistic of label against period
+    (``strength``); of equal ones the earliest counts.  Movies with reviews on
+    one day only, or with one label only, have no turn.  Reviews are added up
+    by day first, so a movie's window holds its days and not its reviews.
+    """
+    days = reviews.where("movie_id is not null and posted_at is not null").groupBy(
+        "movie_id", F.col("posted_at").cast("date").alias("day")).agg(
+        F.count("*").alias("n"), F.sum(F.col("sentiment").cast("long")).alias("s"))
+    movie = Window.partitionBy("movie_id")
+    earlier = movie.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = days.select(
+        "movie_id", "day", F.sum("n").over(earlier).alias("n1"), F.sum("s").over(earlier).alias("s1"),
+        F.sum("n").over(movie).alias("n"), F.sum("s").over(movie).alias("s")).where("n1 is not null and s > 0 and s < n")
+    cuts = cuts.withColumns({"n2": F.col("n") - F.col("n1"), "s2": F.col("s") - F.col("s1")})
+    # Whole numbers until the one division, so that equal cuts are equal.
+    shift = (F.col("s1") * F.col("n2") - F.col("s2") * F.col("n1")).cast("double")
+    weight = shift * shift / (F.col("n1") * F.col("n2"))
+    best = cuts.groupBy("movie_id").agg(F.max_by(
+        F.struct("day", "n1", "s1", "n2", "s2", (weight * F.col("n") / (F.col("s") * (F.col("n") - F.col("s")))).alias("strength")),
+        F.struct(weight, -F.unix_date("day"))).alias("cut"))
+    return best.join(movies.select("movie_id", "title"), "movie_id", "left").select(
+        "movie_id", "title", F.col("cut.day").alias("turn_day"), F.col("cut.n1").alias("reviews_before"),
+        F.col("cut.s1").alias("positive_before"), F.col("cut.n2").alias("reviews_after"),
+        F.col("cut.s2").alias("positive_after"), "cut.strength")

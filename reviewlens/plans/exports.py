@@ -1,4 +1,4 @@
-"""Export jobs: tag-free text as TSV and the bag-of-words count matrix as CSV."""
+"""Export jobs: tag-free text as TSV, the bag-of-words count matrix as CSV and search documents as JSON."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators import vocabulary as voc
-from reviewlens.plans.reports import EXTENDED, clean_corpus, load_corpus
+from reviewlens.plans.reports import EXTENDED, STANDARD, clean_corpus, load_corpus, merge_review_updates
 from reviewlens.session import run_folder
 from reviewlens.sources.delimited import write_feature_csv, write_tsv
+from reviewlens.sources.tables import read_stop_words, read_table
 
 
 def tag_free_reviews(docs: DataFrame) -> DataFrame:
@@ -70,3 +71,22 @@ def bag_of_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count matrix of the 1,000 most frequent clean words, written as CSV; long form returned."""
     folder = run_folder(spark, "bag_of_words_export")
     return export_bag_of_words(clean_corpus(spark, data_dir, EXTENDED), folder)
+
+
+def search_documents(reviews: DataFrame, movies: DataFrame, stop_words: list[str]) -> DataFrame:
+    """A search document for each review: label, movie and distinct clean words, both lists sorted and never null."""
+    genres = F.filter(F.transform("genres", lambda g: F.lower(F.trim(g))), lambda g: g != "")
+    listed = lambda values: F.coalesce(F.array_sort(F.array_distinct(values)), F.array().cast("array<string>"))
+    named = movies.select("movie_id", "title", listed(genres).alias("genres"))
+    return reviews.join(named, "movie_id", "left").select(
+        "review_id", "movie_id", "sentiment", "title", listed(F.col("genres")).alias("genres"),
+        listed(tx.clean_tokens("review", stop_words)).alias("words"))
+
+
+def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every current review as a JSON search document, one per line; return what was written."""
+    documents = search_documents(merge_review_updates(spark, data_dir), read_table(spark, data_dir, "movies"),
+                                 read_stop_words(spark, data_dir, STANDARD))
+    path = f"{run_folder(spark, 'search_index')}/reviews.json"
+    documents.write.option("ignoreNullFields", False).json(path)
+    return spark.read.schema(documents.schema).json(path)

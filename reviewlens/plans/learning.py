@@ -29,9 +29,11 @@ from reviewlens.functions.splits import fold_of, is_train
 from reviewlens.operators import features as ft
 from reviewlens.operators import metrics as mt
 from reviewlens.operators import models as md
+from reviewlens.operators import neighbours
 from reviewlens.operators.corpus import apply_changes, curated_reviews
+from reviewlens.operators.vocabulary import bounded_vocabulary
 from reviewlens.plans import model_store as store
-from reviewlens.plans.reports import STANDARD, load_corpus
+from reviewlens.plans.reports import STANDARD, load_corpus, top_vocabulary
 from reviewlens.session import run_folder
 from reviewlens.sources.tables import read_stop_words, read_table
 
@@ -135,7 +137,7 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _run_parallel(tasks: list[Callable[[], object]], parallelism: int) -> list:
+def run_parallel(tasks: list[Callable[[], object]], parallelism: int) -> list:
     """Run independent Spark jobs from a few driver threads (as CrossValidator does)."""
     if parallelism <= 1:
         return [t() for t in tasks]
@@ -355,6 +357,12 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.word_vector_table(corpus_word2vec(spark, data_dir), load_corpus(spark, data_dir))
 
 
+def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words used most like each vocabulary word, by their learned vectors."""
+    terms = [row.term for row in bounded_vocabulary(top_vocabulary(spark, data_dir)).collect()]
+    return neighbours.similar_words(word_vectors(spark, data_dir), terms)
+
+
 def word2vec_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review: the mean of the 700-wide vectors of its tokens."""
     model = corpus_word2vec(spark, data_dir)
@@ -383,7 +391,7 @@ def over_folds(spark: SparkSession, data_dir: str, feats: Features, tasks: list[
         model = fitted or feats.fit(train.where(F.col("fold") != folds[0]), feats.stop_words(spark, data_dir))
         cached = featurise(model, train, "fold")
         try:
-            rows += _run_parallel(
+            rows += run_parallel(
                 [lambda f=f, task=task: task(f, cached.where(F.col("fold") != f), cached.where(F.col("fold") == f))
                  for f in folds for task in tasks], parallelism)
         finally:
@@ -495,7 +503,7 @@ def _compare(spark: SparkSession, fit_rows: DataFrame, held_rows: DataFrame, fea
     """All compared models on one pair of featurised frames, as concurrent jobs."""
     def task(name):
         return name, _fit_and_summarise(name, feats, fit_rows, held_rows)
-    return _run_parallel([lambda n=n: task(n) for n in COMPARED_MODELS], parallelism)
+    return run_parallel([lambda n=n: task(n) for n in COMPARED_MODELS], parallelism)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, parallelism: int = len(COMPARED_MODELS)) -> DataFrame:

@@ -336,6 +336,36 @@ per_text AS (
 SELECT text_sha256, words, reviews, positive, positive > 0 AND positive < reviews AS label_conflict
 FROM per_text WHERE reviews >= 2"""
 
+SEARCH_INDEX_EXPORT = f"""WITH {_stop('standard')},
+merged AS ({MERGE_REVIEW_UPDATES}),
+named AS (
+    SELECT movie_id, title, list_filter(list_transform(genres, lambda g: lower(trim(g))), lambda g: g <> '') AS g FROM movies
+)
+SELECT review_id, merged.movie_id, sentiment, title,
+       coalesce(list_sort(list_distinct(g)), []) AS genres,
+       coalesce(list_sort(list_distinct({_clean_words('review')})), []) AS words
+FROM merged CROSS JOIN stop LEFT JOIN named ON merged.movie_id = named.movie_id"""
+
+RECEPTION_TURNS = f"""WITH curated AS ({INGEST_REVIEWS}),
+days AS (
+    SELECT movie_id, posted_at::DATE AS day, count(*) AS n, sum(sentiment) AS s
+    FROM curated WHERE movie_id IS NOT NULL AND posted_at IS NOT NULL GROUP BY ALL
+),
+cuts AS (
+    SELECT a.movie_id, a.day AS turn_day,
+           sum(b.n) FILTER (b.day < a.day) AS n1, sum(b.s) FILTER (b.day < a.day) AS s1,
+           sum(b.n) FILTER (b.day >= a.day) AS n2, sum(b.s) FILTER (b.day >= a.day) AS s2
+    FROM days a JOIN days b USING (movie_id) GROUP BY ALL
+),
+weighed AS (
+    SELECT *, (s1 * n2 - s2 * n1)::DOUBLE ^ 2 / (n1 * n2)::DOUBLE AS weight, n1 + n2 AS n, s1 + s2 AS s
+    FROM cuts WHERE n1 > 0 AND s1 + s2 > 0 AND s1 + s2 < n1 + n2
+)
+SELECT movie_id, title, turn_day, n1::BIGINT AS reviews_before, s1::BIGINT AS positive_before,
+       n2::BIGINT AS reviews_after, s2::BIGINT AS positive_after, weight * n / (s * (n - s)) AS strength
+FROM weighed LEFT JOIN movies USING (movie_id)
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY weight DESC, turn_day) = 1"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "corpus_view": CORPUS_VIEW,
@@ -370,4 +400,6 @@ BY_JOB = {
     "weighted_f1": WEIGHTED_F1,
     "roc_auc": ROC_AUC,
     "pr_auc": PR_AUC,
+    "search_index_export": SEARCH_INDEX_EXPORT,
+    "reception_turns": RECEPTION_TURNS,
 }

@@ -302,3 +302,8 @@ def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = latest("reviews").unionByName(latest("unlabeled_reviews")).unionByName(latest("foreign_reviews"))
     return ins.letter_mix(texts).select("origin", "review_id", "movie_id", "letters", "non_ascii_letters",
                                         "non_ascii_share", "emptied", "movie_share")
+
+
+def reception_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, the day on which its reception changed most."""
+    return ins.reception_turns(ingest_reviews(spark, data_dir), read_table(spark, data_dir, "movies"))

@@ -1,5 +1,6 @@
 """Each batch job equals its reference SQL, on the sf0.01 tables and the odd-rows copy."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -17,6 +18,8 @@ JOBS = {name: getattr(reports, name, None) or getattr(exports, name, None) or ge
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if type(value) is dt.date:  # pandas has no dates of its own: the SQL side gives time stamps
+        return pd.Timestamp(value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if hasattr(value, "tolist"):
