@@ -3,7 +3,8 @@
 Each source is a queue of shuffled documents that may be served more than
 once.  A document's virtual finish time is the number of words its source has
 served up to it, over the source's target, so all queues reach time 1 together,
-when their targets are spent.  All documents are sorted by finish time and
+when their targets are spent.  The document itself counts by half, which rounds
+the last one of each source to the nearer side of its target.  All documents are sorted by finish time and
 served until the budget, the sum of all targets, is used up: that is the mix.
 """
 
@@ -79,7 +80,7 @@ def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: in
     ``copies`` (0 to ``repeats``) and ``finish``, the virtual time at which
     its first copy has been served.  Copies are taken in order of finish time
     over all sources until the budget is used up, so a source misses its
-    target by about the size of a document.
+    target by about half a document.
 
     The running sums split each source into slots of a hashed rank, so no
     source, however large, is summed in one task.  The order depends on id,
@@ -104,7 +105,7 @@ def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: in
     targets = staged(targets.withColumnRenamed("source", "of"), "mix_targets")
     timed = staged(queued.join(targets, queued.source.eqNullSafe(targets.of)).select(
         "id", "source", "size", "source_size", "target",
-        *[F.try_divide(F.col("end") + turn * F.col("source_size"), F.col("target")).alias(f"finish_{turn}")
+        *[F.try_divide(F.col("end") - F.col("size") / 2 + turn * F.col("source_size"), F.col("target")).alias(f"finish_{turn}")
           for turn in range(repeats)]), "mix_times")
     times = [F.col(f"finish_{turn}") for turn in range(repeats)]
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
