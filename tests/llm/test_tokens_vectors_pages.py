@@ -121,6 +121,20 @@ def test_vector_links(spark):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width, rows", [(8, 2_000), (64, 2_000), (64, 10_000)])
+def test_vectors_right_at_the_limit_are_found_at_any_size(spark, width, rows):
+    rng = np.random.default_rng(width)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(rng.standard_normal((rows // 2, width)))
+    aside = rng.standard_normal(first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.vstack([first, 0.951 * first + np.sqrt(1 - 0.951 ** 2) * aside])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in vector_dedup.near_duplicate_vectors(df).select("n_links").collect())
+    linked = (vectors @ vectors.T >= 0.95).sum() - rows
+    assert 0.995 * linked <= found <= linked
+
+
 # Made-up pages for the test.
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
