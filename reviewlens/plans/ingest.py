@@ -2,17 +2,22 @@
 
 Layout of a store folder::
 
-    <store>/v-<stamp>-<id>/latest/           latest version of every review id
+    <store>/v-<stamp>-<id>/latest/           of the reviews this version adds, the latest row of each
     <store>/v-<stamp>-<id>/quarantine/       rows rejected for their label
     <store>/v-<stamp>-<id>/processed_files/  landing files already loaded
+    <store>/v-<stamp>-<id>/bad_records/      rows that don't fit the schema
     <store>/_committed/v-<stamp>-<id>/       commit marker, written last
     <store>/changes/                         changes merged into the store, versioned alike
 
-A run reads the newest committed version, loads only landing files not yet
-processed, and writes a complete new version; the commit marker is written
-only after all three tables are.  A run that stops half way leaves an
-uncommitted folder that readers ignore, so rerunning loses and repeats
-nothing, and loading the same file twice changes nothing.
+A load writes only what it adds, so it costs what has landed and not what the
+store holds.  Readers bring the committed versions together.  Now and then
+(``compact``) they are written anew as one version, named ``...-full``, from
+which readers then start; the older ones stay readable.
+
+The commit marker is written only after all tables of a version are.  A run
+that stops half way leaves an uncommitted folder that readers ignore, so
+rerunning loses and repeats nothing, and loading the same file twice changes
+nothing.  A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ from reviewlens.storage import child_names
 
 COMMITTED = "_committed"
 CHANGES = "changes"
+#: Ends the names of versions that hold all that came before them.
+FULL = "-full"
+#: Versions that readers bring together before they are written as one.
+COMPACT_AFTER = 32
 
 
 def _new_version_name() -> str:
@@ -48,6 +57,18 @@ def latest_committed(spark: SparkSession, store: str) -> str | None:
     return f"{store}/{versions[-1]}" if versions else None
 
 
+def parts_of(spark: SparkSession, version_folder: str) -> list[str]:
+    """The committed folders that together hold a store as of a version, oldest first."""
+    store, last = version_folder.rsplit("/", 1)
+    names = [name for name in committed_versions(spark, store) if name <= last]
+    start = max((i for i, name in enumerate(names) if name.endswith(FULL)), default=0)
+    return [f"{store}/{name}" for name in names[start:]]
+
+
+def _read(spark: SparkSession, parts: list[str], table: str) -> DataFrame:
+    return spark.read.parquet(*[f"{part}/{table}" for part in parts])
+
+
 def commit(spark: SparkSession, store: str, version_name: str, info: dict) -> None:
     """Write the commit marker of a version (after its tables are written)."""
     marker = spark.createDataFrame([tuple(str(v) for v in info.values())], [*info.keys()])
@@ -71,68 +92,77 @@ def conform(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed.where(fits).select(*typed), landed.where(~fits).select(*as_text)
 
 
-def ingest(spark: SparkSession, landed: DataFrame, store: str) -> str:
-    """Load landed rows into ``store``; returns the new committed version folder."""
-    previous = latest_committed(spark, store)
-    good, rejected = conform(landed)
-    if previous is None:
-        new_rows = good
-        base_latest = None
-        base_quarantine = None
-        base_files = None
-    else:
-        base_files = spark.read.parquet(f"{previous}/processed_files")
-        new_rows = good.join(base_files, "source_file", "left_anti")
-        base_latest = spark.read.schema(REVIEWS).parquet(f"{previous}/latest")
-        base_quarantine = spark.read.parquet(f"{previous}/quarantine")
-
-    candidates = new_rows.select(*REVIEW_COLUMNS)
-    if base_latest is not None:
-        candidates = base_latest.select(*REVIEW_COLUMNS).unionByName(candidates)
-    latest = latest_versions(candidates)
-
-    held = quarantine(new_rows)
-    if base_quarantine is not None:
-        held = base_quarantine.unionByName(held).dropDuplicates(["review_id", "loaded_at"])
-
-    files = new_rows.select("source_file").distinct()
-    if base_files is not None:
-        files = base_files.unionByName(files).distinct()
+def ingest(spark: SparkSession, landed: DataFrame, store: str, compact_after: int = COMPACT_AFTER) -> str:
+    """Load landed rows into ``store``; returns the new committed version folder.
 
+    Files that an earlier load has processed are left out.  Once readers have to
+    bring more than ``compact_after`` versions together, the store is compacted.
+    """
+    previous = latest_committed(spark, store)
+    parts = parts_of(spark, previous) if previous else []
+    new_rows, rejected = conform(landed)
+    if parts:
+        new_rows = new_rows.join(_read(spark, parts, "processed_files"), "source_file", "left_anti")
     name = _new_version_name()
     folder = f"{store}/{name}"
-    latest.write.mode("errorifexists").parquet(f"{folder}/latest")
-    held.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    files.write.mode("errorifexists").parquet(f"{folder}/processed_files")
+    latest_versions(new_rows.select(*REVIEW_COLUMNS)).write.mode("errorifexists").parquet(f"{folder}/latest")
+    quarantine(new_rows).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    new_rows.select("source_file").distinct().write.mode("errorifexists").parquet(f"{folder}/processed_files")
     rejected.write.mode("errorifexists").parquet(f"{folder}/bad_records")
     commit(spark, store, name, {"version": name, "previous": previous or ""})
+    return compact(spark, store) if len(parts) >= compact_after else folder
+
+
+def compact(spark: SparkSession, store: str) -> str:
+    """Write all that a store holds as one version, which readers then start from; returns its folder.
+
+    What the store says does not change, and earlier versions can still be read.
+    """
+    previous = latest_committed(spark, store)
+    name = _new_version_name() + FULL
+    folder = f"{store}/{name}"
+    _latest(spark, previous).write.mode("errorifexists").parquet(f"{folder}/latest")
+    read_quarantine(spark, previous).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    files = _read(spark, parts_of(spark, previous), "processed_files").distinct()
+    files.write.mode("errorifexists").parquet(f"{folder}/processed_files")
+    commit(spark, store, name, {"version": name, "previous": previous})
     return folder
 
 
+def _latest(spark: SparkSession, version_folder: str) -> DataFrame:
+    parts = parts_of(spark, version_folder)
+    rows = spark.read.schema(REVIEWS).parquet(*[f"{part}/latest" for part in parts])
+    return latest_versions(rows) if len(parts) > 1 else rows
+
+
 def read_curated(spark: SparkSession, version_folder: str) -> DataFrame:
-    """The curated table of a version: latest rows whose label is valid."""
-    latest = spark.read.schema(REVIEWS).parquet(f"{version_folder}/latest")
-    return latest.where(valid_label(F.col("sentiment")))
+    """The curated table as of a version: latest rows whose label is valid."""
+    return _latest(spark, version_folder).where(valid_label(F.col("sentiment")))
 
 
 def read_quarantine(spark: SparkSession, version_folder: str) -> DataFrame:
-    return spark.read.parquet(f"{version_folder}/quarantine")
+    """Rows set aside for their label as of a version, each once."""
+    parts = parts_of(spark, version_folder)
+    held = _read(spark, parts, "quarantine")
+    return held.dropDuplicates(["review_id", "loaded_at"]) if len(parts) > 1 else held
 
 
-def merge_changes(spark: SparkSession, updates: DataFrame, store: str) -> str:
+def merge_changes(spark: SparkSession, updates: DataFrame, store: str, compact_after: int = COMPACT_AFTER) -> str:
     """Apply a change feed to the store; returns the new committed version of its changes.
 
     The store keeps, beside the landed reviews, the change that counts for each
     review.  Both together are its current state (``read_current``), so later
     loads keep what was merged, and merging a feed twice changes nothing.
-    Invalid changes are set aside as ``rejected``.
+    Invalid changes are set aside as ``rejected``.  Like loads, a merge writes only
+    what it adds, until ``compact_after`` versions have come together.
     """
     changes = f"{store}/{CHANGES}"
     previous = latest_committed(spark, changes)
-    known = updates
-    if previous is not None:
-        known = spark.read.parquet(f"{previous}/winning").select(*updates.columns).unionByName(updates)
-    name = _new_version_name()
+    parts = parts_of(spark, previous) if previous else []
+    name, known = _new_version_name(), updates
+    if len(parts) >= compact_after:
+        name += FULL
+        known = _read(spark, parts, "winning").select(*updates.columns).unionByName(updates)
     winning_changes(known).write.mode("errorifexists").parquet(f"{changes}/{name}/winning")
     rejected_changes(updates).write.mode("errorifexists").parquet(f"{changes}/{name}/rejected")
     commit(spark, changes, name, {"version": name, "previous": previous or ""})
@@ -146,4 +176,4 @@ def read_current(spark: SparkSession, store: str) -> DataFrame:
     if changes is None:
         return curated.select("review_id", "movie_id", "sentiment", "review",
                               F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    return apply_changes(curated, spark.read.parquet(f"{changes}/winning"))
+    return apply_changes(curated, _read(spark, parts_of(spark, changes), "winning"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import corpus as cp
@@ -94,14 +95,31 @@ def test_ingest_is_incremental_and_idempotent(spark):
     assert ing.read_quarantine(spark, v).count() == 2
 
 
-def test_later_loads_keep_merged_changes(spark):
+def test_loads_write_only_what_they_add_and_compaction_changes_nothing(spark):
+    store, rows = run_folder(spark, "test_compacted_store"), landed(spark)
+    said = lambda version: (sorted(ing.read_curated(spark, version).collect()),
+                            sorted(tuple(r) for r in ing.read_quarantine(spark, version).collect()))
+    first, second, third = (ing.ingest(spark, rows.where(F.col("source_file") <= f), store) for f in ("f1", "f2", "f3"))
+    assert {r.review_id for r in spark.read.parquet(f"{second}/latest").collect()} == {"r2", "r3", "r4"}
+    before = [said(v) for v in (first, second, third)]
+    full = ing.compact(spark, store)
+    assert ing.parts_of(spark, full) == [full] and said(full) == before[2]
+    assert [said(v) for v in (first, second, third)] == before          # earlier versions stay readable
+    again = ing.ingest(spark, rows, store)                              # all files known
+    assert spark.read.parquet(f"{again}/latest").count() == 0 and said(again) == before[2]
+    own = ing.ingest(spark, rows, store, compact_after=2)               # compacts by itself
+    assert ing.parts_of(spark, own) == [own] and said(own) == before[2]
+
+
+@pytest.mark.parametrize("compact_after", [1, 32])
+def test_later_loads_keep_merged_changes(spark, compact_after):
     store = run_folder(spark, "test_merge_store")
     day = lambda n: dt.datetime(2024, 1, n)
     # Made-up landed reviews and changes.
     land = lambda *rows: ing.ingest(spark, spark.createDataFrame(
-        [(i, 1, label, text, day(1), day(loaded), f"f{loaded}") for i, label, text, loaded in rows], REVIEWS), store)
+        [(i, 1, label, text, day(1), day(loaded), f"f{loaded}") for i, label, text, loaded in rows], REVIEWS), store, compact_after)
     merge = lambda *rows: ing.merge_changes(spark, spark.createDataFrame(
-        [(n, i, op, label, text, day(when)) for n, i, op, label, text, when in rows], REVIEW_UPDATES), store)
+        [(n, i, op, label, text, day(when)) for n, i, op, label, text, when in rows], REVIEW_UPDATES), store, compact_after)
     current = lambda: {r.review_id: (r.sentiment, r.review) for r in ing.read_current(spark, store).collect()}
     land(("a", 1, "good", 1), ("b", 0, "bad", 1))
     assert current() == {"a": (1, "good"), "b": (0, "bad")}
