@@ -4,6 +4,9 @@ Both steps are linear support vector machines between two classes each (one
 versus one) on the frequencies of character trigrams.  Languages of one
 family share most trigrams, so the machines that separate them are trained on
 that family alone, where small differences count.
+
+Families are learned too, from how alike the languages' trigrams are, so close
+languages meet whatever languages a corpus has.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType
@@ -27,16 +31,24 @@ UNDETERMINED = "und"
 #: Letters are counted this many at a time, so long texts take no more memory.
 LETTERS_AT_ONCE = 1 << 18
 
-#: Families of common languages by code; any other language is its own family.
-FAMILIES = {
-    "germanic": ("da", "de", "en", "nl", "no", "sv"),
-    "romance": ("ca", "es", "fr", "it", "pt", "ro"),
-    "slavic": ("bg", "cs", "pl", "ru", "sk", "uk"),
-}
 
+def language_families(profiles: dict[str, np.ndarray]) -> dict[str, str]:
+    """The family of each language, named by its first member, from the mean trigram frequencies of all.
 
-def family_of(language: str) -> str:
-    return next((family for family, members in FAMILIES.items() if language in members), language)
+    The two families whose languages are most alike on average (cosine) are joined,
+    until about as many are left as the root of the number of languages: then both
+    steps have few classes to tell apart.
+    """
+    families = [[name] for name in sorted(profiles)]
+    means = np.array([profiles[name] / np.linalg.norm(profiles[name]) for name, in families])
+    while len(families) > np.ceil(np.sqrt(len(profiles))):
+        alike = means @ means.T
+        np.fill_diagonal(alike, -1)
+        one, other = sorted(divmod(int(alike.argmax()), len(families)))
+        means[one] = np.average(means[[one, other]], axis=0, weights=[len(families[one]), len(families[other])])
+        means = np.delete(means, other, axis=0)
+        families[one] += families.pop(other)
+    return {name: min(family) for family in families for name in family}
 
 
 def trigram_frequencies(text: str | None) -> np.ndarray | None:
@@ -159,16 +171,18 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", per_l
     slots = 1 << 20
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(slots, slots * per_language // n + 1))])
     chosen = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(slots)) < share[F.col("lang")]).distinct()
-    family = F.create_map(*[F.lit(x) for lang in sizes for x in (lang, family_of(lang))])
-    rows = staged(chosen.select("lang", family[F.col("lang")].alias("family"), _frequencies("text").alias("f"))
-                  .where("f is not null"), "language_examples").coalesce(2)
-    languages = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
-    if not languages:
+    rows = staged(chosen.select("lang", _frequencies("text").alias("f")).where("f is not null"), "language_examples").coalesce(2)
+    profiles = {row["lang"]: np.array(row["mean"]) for row in rows.groupBy("lang").agg(
+        Summarizer.mean(array_to_vector("f")).alias("mean")).collect()}
+    if not profiles:
         return None
-    ready = rows.select("lang", "family", array_to_vector(F.transform("f", lambda x: x * SCALE)).alias("features"))
-    families = sorted(set(map(family_of, languages)))
+    family_of = language_families(profiles)
+    family = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])
+    ready = rows.select("lang", family[F.col("lang")].alias("family"),
+                        array_to_vector(F.transform("f", lambda x: x * SCALE)).alias("features"))
+    families = sorted(set(family_of.values()))
     return LanguageModel(_train_duels(ready, "family", families), {
-        name: _train_duels(ready, "lang", [x for x in languages if family_of(x) == name]) for name in families})
+        name: _train_duels(ready, "lang", sorted(x for x in family_of if family_of[x] == name)) for name in families})
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:

@@ -134,6 +134,17 @@ def test_language_of_held_out_texts(docs, spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_close_languages_form_families():
+    # Made-up phrases: two pairs of close languages, and one with letters of its own.
+    phrases = {"hr": "tko je vidio bijelo mlijeko i lijepo dijete", "sr": "ko je video belo mleko i lepo dete",
+               "es": "la ciudad donde nadie puede dormir esta noche", "pt": "a cidade onde nada pode dormir esta noite",
+               "el": "η πόλη κοιμάται"}
+    profiles = {name: language_id.trigram_frequencies(text) for name, text in phrases.items()}
+    found = language_id.language_families(profiles)
+    assert found == {"hr": "hr", "sr": "hr", "es": "es", "pt": "es", "el": "el"}
+    assert language_id.language_families({"en": profiles["es"]}) == {"en": "en"}
+
+
 def test_mix_reaches_its_targets(docs):
     rows = source_mix.mixed(docs, [3, 1, 2]).collect()
     sizes = Counter()
