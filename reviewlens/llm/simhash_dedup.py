@@ -72,7 +72,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int, blocks: int) -> DataFra
     left = keyed.withColumnRenamed("fingerprint", "a")
     right = keyed.withColumnRenamed("fingerprint", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return (left.join(right, (left.choice == right.choice) & (left.shared == right.shared) & near)
+    # Spark takes a side for as small as the fingerprints it comes from, and would send all their keys through the driver.
+    return (left.join(right.hint("merge"), (left.choice == right.choice) & (left.shared == right.shared) & near)
             .select("a", "b").distinct())
 
 

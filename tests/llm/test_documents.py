@@ -224,3 +224,9 @@ def test_one_document_stays_of_each_group_whatever_the_ids(spark):
         "component").distinct().count() == 1 for name in texts)
     kept = simhash_dedup.keep_one_per_group(docs).collect()
     assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", 0)]
+
+
+def test_comparing_fingerprints_sends_no_keys_through_the_driver(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash_dedup.close_fingerprints(prints, 4, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
