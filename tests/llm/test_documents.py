@@ -230,3 +230,13 @@ def test_comparing_fingerprints_sends_no_keys_through_the_driver(spark):
     prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
     plan = simhash_dedup.close_fingerprints(prints, 4, 7)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
+def test_near_duplicates_of_many_documents_need_no_large_broadcast(spark):
+    # Made-up texts, every other one a copy; the limit is above what any small table takes, and below their fingerprints' keys.
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.md5((F.col("id") / 2).cast("long").cast("string")).alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "24m")
+    try:
+        assert simhash_dedup.keep_one_per_group(docs).count() == 10_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
