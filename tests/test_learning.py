@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features as ft
@@ -84,6 +85,18 @@ def test_word_vectors_of_a_limited_model(spark, separable):
         assert np.allclose(row.features.toArray(), sum(vectors[w] for w in words) / len(words), rtol=1e-6)
 
 
+def test_a_fitted_model_leaves_its_vectors_in_the_shared_folder(spark, separable):
+    model = ft.fit_word2vec(separable, 8, [], seed=1)
+    assert not any(isinstance(stage, JavaModel) for stage in model.stages)
+    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(model, separable).collect()}
+    # Made-up texts: a word that was never learned adds zeros but counts.
+    docs = spark.createDataFrame([("a", "plot unheard plot"), ("b", "unheard"), ("c", None)], "review_id string, text string")
+    found = {r.review_id: r.features.toArray() for r in model.transform(docs).collect()}
+    assert np.allclose(found["a"], vectors["plot"] * 2 / 3, rtol=1e-6)
+    assert not found["b"].any() and len(found["b"]) == 8
+    assert len(found["c"]) == 8 and np.isfinite(found["c"]).all()
+
+
 def test_entries_of_sparse_vectors(spark):
     rows = [("a", Vectors.sparse(10**6, {3: 1.5, 999_999: 2.0})), ("b", Vectors.sparse(10**6, {})), ("c", Vectors.sparse(10**6, {0: 0.0, 1: 1e-30}))]
     df = spark.createDataFrame(rows, ["k", "v"])
