@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, Word2Vec
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features as ft
 from reviewlens.operators import models as md
+from reviewlens.operators.word2vec import keep_vectors
 from reviewlens.plans import learning
 from reviewlens.session import run_folder
 
@@ -97,6 +98,13 @@ def test_a_fitted_model_leaves_its_vectors_in_the_shared_folder(spark, separable
     assert len(found["c"]) == 8 and np.isfinite(found["c"]).all()
 
 
+def test_mean_vectors_equal_those_of_spark_ml(spark, separable):
+    tokens = ft.ReviewTokens(inputCol="text", outputCol="tokens").transform(separable)
+    fitted = Word2Vec(inputCol="tokens", outputCol="features", vectorSize=30, minCount=0, seed=1).fit(tokens)
+    means = lambda model: {r.review_id: r.features.toArray().tolist() for r in model.transform(tokens).collect()}
+    assert means(keep_vectors(fitted, tokens)) == means(fitted)
+
+
 def test_entries_of_sparse_vectors(spark):
     rows = [("a", Vectors.sparse(10**6, {3: 1.5, 999_999: 2.0})), ("b", Vectors.sparse(10**6, {})), ("c", Vectors.sparse(10**6, {0: 0.0, 1: 1e-30}))]
     df = spark.createDataFrame(rows, ["k", "v"])
