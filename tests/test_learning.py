@@ -98,6 +98,35 @@ def test_a_fitted_model_leaves_its_vectors_in_the_shared_folder(spark, separable
     assert len(found["c"]) == 8 and np.isfinite(found["c"]).all()
 
 
+def test_training_holds_no_vectors_on_the_driver(spark, separable, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Spark ML's Word2Vec gathers all vectors on the driver")
+
+    monkeypatch.setattr(Word2Vec, "fit", refuse)
+    # Trained in three parts and two passes, of which the second starts from the mean vectors of the first.
+    model = ft.fit_word2vec(separable, 16, [], seed=1, num_partitions=3, passes=2)
+    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(model, separable).collect()}
+    assert set(vectors) == set(POS + NEG + SHARED) and all(np.isfinite(v).all() for v in vectors.values())
+
+
+def test_words_of_like_contexts_have_like_vectors(spark):
+    # Made-up texts: cats and dogs are found among the same words, and so are cars and vans.
+    rng = np.random.default_rng(5)
+    themes = [(("cat", "dog"), ("fur", "paw", "tail", "vet")), (("car", "van"), ("road", "fuel", "wheel", "brake"))]
+    rows = [(" ".join(rng.choice([*things, *words], 12)),) for _ in range(1500) for things, words in themes]
+    docs = spark.createDataFrame(rows, "text string")
+    vectors = {r.word: np.array(r.vector) for r in ft.word_vector_table(ft.fit_word2vec(docs, 20, [], passes=3), docs).collect()}
+    cosine = lambda a, b: vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+    assert min(cosine("cat", "dog"), cosine("car", "van")) > 0.8 > 0.3 > max(cosine("cat", "car"), cosine("dog", "van"))
+
+
+def test_a_corpus_of_one_word_or_none(spark):
+    for text in ("plot plot", None):
+        docs = spark.createDataFrame([("a", text)], "review_id string, text string")
+        features = ft.fit_word2vec(docs, 4, []).transform(docs).first().features.toArray()
+        assert len(features) == 4 and np.isfinite(features).all()
+
+
 def test_mean_vectors_equal_those_of_spark_ml(spark, separable):
     tokens = ft.ReviewTokens(inputCol="text", outputCol="tokens").transform(separable)
     fitted = Word2Vec(inputCol="tokens", outputCol="features", vectorSize=30, minCount=0, seed=1).fit(tokens)
