@@ -1,6 +1,7 @@
 """Learned features and classifiers: consistency with Spark ML and a separable corpus."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, Word2Vec
@@ -141,6 +142,16 @@ def test_entries_of_sparse_vectors(spark):
     assert sorted(map(tuple, found.collect())) == [("a", 3, 1.5), ("a", 999_999, 2.0), ("c", 1, 1e-30)]
 
 
+def test_entries_of_a_large_batch_come_in_small_parts():
+    vectors = pa.StructArray.from_arrays(
+        [pa.array([[i, i + 1] for i in range(1000)], pa.list_(pa.int32())), pa.array([[0.0, i + 1.0] for i in range(1000)])],
+        ["indices", "values"])
+    batch = pa.RecordBatch.from_arrays([pa.array([f"r{i}" for i in range(1000)]), vectors], ["k", "v"])
+    parts = list(ft._entry_lister(["k", "i", "x"])(iter([batch])))
+    assert max(map(len, parts)) <= ft.LISTED_ROWS
+    assert [tuple(row.values()) for row in pa.Table.from_batches(parts).to_pylist()] == [(f"r{i}", i + 1, i + 1.0) for i in range(1000)]
+
+
 @pytest.mark.parametrize("name", ["logistic", "svm", "forest", "mlp"])
 @pytest.mark.parametrize("family", ["tfidf", "word2vec"])
 def test_classifiers_learn_separable_reviews(spark, separable, name, family):
