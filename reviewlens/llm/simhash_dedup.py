@@ -123,4 +123,5 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                   .select("best.id", "best.a", "best.b"), "kept_documents")
     first, second = hashes(docs[text_col])
     same = docs[id_col].eqNullSafe(kept.id) & (first == kept.a) & (second == kept.b)
-    return docs.join(kept, same, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)
+    # A row per group: its file is small enough to be sent through the driver, where its rows take many times that.
+    return docs.join(kept.hint("merge"), same, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)

@@ -240,3 +240,11 @@ def test_near_duplicates_of_many_documents_need_no_large_broadcast(spark):
         assert simhash_dedup.keep_one_per_group(docs).count() == 10_000
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_kept_documents_are_not_sent_through_the_driver(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text"))
+    kept = simhash_dedup.keep_one_per_group(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+    assert kept.count() == 1000
