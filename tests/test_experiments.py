@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 
 import pandas as pd
 import pytest
@@ -68,3 +69,19 @@ def test_comparison_of_all_models(spark, tiny):
         (m, f) for m in ("forest", "svm", "mlp", "logistic") for f in ("tfidf", "word2vec")} and len(rows) == 8
     assert {r.n_test for r in rows} == {reviews_of(tiny)[1]} and len({r.majority_accuracy for r in rows}) == 1
     assert all(0 <= r.auc <= 1 and 0 <= r.weighted_f1 <= 1 for r in rows)
+
+
+def test_fits_that_each_fill_all_cores_run_one_at_a_time(spark, sf001, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_PARTITION", 5)
+    running, seen = [], []
+
+    def fit(fold, fit_rows, held_rows):
+        running.append(fold)
+        time.sleep(0.1)
+        seen.append(len(running))
+        running.remove(fold)
+        return (fold,)
+
+    feats = learning.Features("tfidf", 20, None)
+    rows = learning.over_folds(spark, sf001, feats, [fit], 5, learning.corpus_features(spark, sf001, feats))
+    assert sorted(rows) == [(fold,) for fold in range(5)] and max(seen) == 1
